@@ -204,10 +204,9 @@ def amplify_user_overlap(lake: DataFrame, multiplier: int = 10, user_step: int =
         "event_date", F.col("user_id").cast("long").alias("user_id")
     ).distinct()
     source = users.groupBy("event_date").agg(F.count(F.lit(1)).alias("source_users"))
-    shifted = users.select(
-        "event_date",
-        (F.col("user_id") + F.explode(F.sequence(F.lit(0), F.lit(max(multiplier, 1) - 1))).cast("long")
-         * F.lit(user_step)).alias("amplified_user"),
+    copies = users.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(max(multiplier, 1) - 1))))
+    shifted = copies.select(
+        "event_date", (F.col("user_id") + F.col("k").cast("long") * F.lit(user_step)).alias("amplified_user")
     )
     amplified = shifted.groupBy("event_date").agg(F.count_distinct("amplified_user").alias("amplified_users"))
     m = max(multiplier, 1)
