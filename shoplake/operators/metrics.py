@@ -18,6 +18,10 @@ from shoplake.functions.columns import percent, ratio
 from shoplake.functions.schemas import LG_NOM_ENTRIES, REVENUE_TYPE
 from shoplake.operators.rollup import COUNTERS, estimate, merged_states
 
+SUMMARY_SCHEMA = (
+    "event_date date, dau bigint, views bigint, carts bigint, purchases bigint, revenue decimal(38,2), "
+    "view_to_cart_pct double, cart_to_purchase_pct double, avg_check double"
+)
 SUMMARY_COLUMNS = [
     "event_date", "dau", "views", "carts", "purchases", "revenue",
     "view_to_cart_pct", "cart_to_purchase_pct", "avg_check",

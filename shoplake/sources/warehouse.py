@@ -36,7 +36,7 @@ def replace_days(rows: DataFrame, path: str) -> None:
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """The fact table with its declared types."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path)
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
 def write_rollup(rollup: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -53,4 +53,4 @@ def replace_rollup(rollup: DataFrame, path: str) -> None:
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     """Rollup rows (possibly partial) with the declared types."""
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(path)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(path).select(*ROLLUP_COLUMNS)
