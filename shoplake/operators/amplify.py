@@ -46,10 +46,11 @@ def amplify(events: DataFrame, multiplier: int = 10, user_step: int = 1000, seed
         "|", F.lit(str(seed)), F.col("event_date").cast("string"),
         F.col("_row").cast("string"), F.col("_copy").cast("string"),
     )
+    copies = copies.withColumn("_hash", F.when(F.col("_copy") > 0, F.md5(key)))
     is_copy = F.col("_copy") > 0
-    shift = F.pmod(F.xxhash64(key), F.lit(MAX_SHIFT_SECONDS))
+    shift = F.pmod(F.conv(F.substring(F.col("_hash"), 1, 12), 16, 10).cast("long"), F.lit(MAX_SHIFT_SECONDS))
     replaced = {
-        "event_id": F.when(is_copy, uuid_text(F.md5(key))).otherwise(F.col("event_id")),
+        "event_id": F.when(is_copy, uuid_text(F.col("_hash"))).otherwise(F.col("event_id")),
         "user_id": F.col("user_id") + F.col("_copy").cast("long") * F.lit(user_step),
         "event_ts": F.when(
             is_copy, shifted_within_day(F.col("event_ts"), F.col("event_date"), shift)
