@@ -199,21 +199,26 @@ def day_availability(lake: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def amplify_user_overlap(lake: DataFrame, multiplier: int = 10, user_step: int = 1000) -> DataFrame:
-    """Per day: whether shifting users by k*user_step keeps the copies' users apart."""
+    """Per day: whether shifting users by k*user_step keeps the copies' users apart.
+
+    Each distinct (day, user) is expanded to its ``multiplier`` shifted ids and
+    counted per shifted id; a day's sources are the total count divided by the
+    multiplier, its amplified users the number of shifted ids.
+    """
+    m = max(multiplier, 1)
     users = lake.where(F.col("event_date").isNotNull() & F.col("user_id").isNotNull()).select(
         "event_date", F.col("user_id").cast("long").alias("user_id")
     ).distinct()
-    source = users.groupBy("event_date").agg(F.count(F.lit(1)).alias("source_users"))
-    copies = users.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(max(multiplier, 1) - 1))))
-    shifted = copies.select(
+    copies = users.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+    shifted = copies.groupBy(
         "event_date", (F.col("user_id") + F.col("k").cast("long") * F.lit(user_step)).alias("amplified_user")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    per_day = shifted.groupBy("event_date").agg(
+        (F.sum("n") / F.lit(m)).cast("long").alias("source_users"),
+        F.count(F.lit(1)).cast("long").alias("amplified_users"),
     )
-    amplified = shifted.groupBy("event_date").agg(F.count_distinct("amplified_user").alias("amplified_users"))
-    m = max(multiplier, 1)
-    return source.join(amplified, "event_date").select(
-        "event_date",
-        F.col("source_users").cast("long"),
-        F.col("amplified_users").cast("long"),
+    return per_day.select(
+        "event_date", "source_users", "amplified_users",
         (F.col("source_users") * F.lit(m)).cast("long").alias("expected_users"),
     ).withColumn("shared", F.col("expected_users") - F.col("amplified_users")).withColumn(
         "separate", F.col("shared") == 0

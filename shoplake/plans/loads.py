@@ -56,14 +56,18 @@ class LoadCheck:
 
 
 def unloadable(col_prefix: str = "") -> F.Column:
-    """A lake row the fact table cannot take: a NULL field, a negative id or a price out of range."""
+    """A lake row the fact table cannot take: a NULL field, a negative id or a price out of range.
+
+    Fact columns hold no NULLs, so a row without an event id or event time is
+    refused as well.
+    """
     def c(name: str) -> F.Column:
         return F.col(col_prefix + name)
 
     price = c("price")
     return (
         c("user_id").isNull() | c("product_id").isNull() | c("category").isNull()
-        | price.isNull() | c("event_type").isNull()
+        | price.isNull() | c("event_type").isNull() | c("event_id").isNull() | c("event_ts").isNull()
         | (c("user_id") < 0) | (c("product_id") < 0)
         | price.try_cast("decimal(10,2)").isNull() | F.isnan(price) | (F.abs(price) >= F.lit(PRICE_LIMIT))
     )

@@ -34,16 +34,19 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataF
 
 
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream; the earliest offset applies only to the first start.
+                      max_offsets_per_trigger: int | None = None,
+                      starting_offsets: str = "earliest") -> DataFrame:
+    """The topic as a stream; ``starting_offsets`` applies only to the first start.
 
     Later starts resume from the checkpoint of the query that consumes the stream.
+    After a lake rebuild, pass the rebuild's per-partition offsets and a new
+    checkpoint folder so the stream continues after the last record rebuilt.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
     )
     if max_offsets_per_trigger:
