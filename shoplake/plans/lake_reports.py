@@ -82,7 +82,9 @@ def clean_days(lake: DataFrame) -> DataFrame:
         | F.col("event_type").isNull() | (F.col("price") > F.lit(99999999.99))
     )
     clean = dated.groupBy("event_date").agg(F.max(dirty).alias("dirty")).where(~F.col("dirty"))
-    return dated.join(clean.select("event_date"), "event_date", "left_semi")
+    # One row per calendar day: small whatever the data volume, so it is broadcast
+    # and the lake rows are never shuffled by day (a busy day would make one huge task).
+    return dated.join(F.broadcast(clean.select("event_date")), "event_date", "left_semi")
 
 
 def run_amplified_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
