@@ -14,16 +14,20 @@ from shoplake.functions.schemas import ADD_TO_CART, PURCHASE, VIEW
 SECONDS_PER_DAY = 86400
 
 
-def is_view(event_type: str | Column = "event_type") -> Column:
-    return F.col(event_type) == F.lit(VIEW) if isinstance(event_type, str) else event_type == F.lit(VIEW)
+def _type_is(value: str, event_type: str) -> Column:
+    return F.col(event_type) == F.lit(value)
 
 
-def is_cart(event_type: str | Column = "event_type") -> Column:
-    return F.col(event_type) == F.lit(ADD_TO_CART) if isinstance(event_type, str) else event_type == F.lit(ADD_TO_CART)
+def is_view(event_type: str = "event_type") -> Column:
+    return _type_is(VIEW, event_type)
 
 
-def is_purchase(event_type: str | Column = "event_type") -> Column:
-    return F.col(event_type) == F.lit(PURCHASE) if isinstance(event_type, str) else event_type == F.lit(PURCHASE)
+def is_cart(event_type: str = "event_type") -> Column:
+    return _type_is(ADD_TO_CART, event_type)
+
+
+def is_purchase(event_type: str = "event_type") -> Column:
+    return _type_is(PURCHASE, event_type)
 
 
 def is_known_type(event_type: str = "event_type") -> Column:

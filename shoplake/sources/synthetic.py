@@ -33,6 +33,26 @@ def generate_events(spark: SparkSession, n: int, as_of: datetime, seed: int = 0,
                     partitions: int | None = None) -> DataFrame:
     """``n`` events with the event schema, timestamped up to three days before ``as_of``."""
     ids = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    return events_from_ids(ids, as_of, seed)
+
+
+def generate_event_stream(spark: SparkSession, rows_per_batch: int, as_of: datetime, seed: int = 0) -> DataFrame:
+    """An endless stream of generated events, ``rows_per_batch`` per micro-batch.
+
+    Uses the ``rate-micro-batch`` source, whose row numbers are fixed per batch,
+    so a replayed batch regenerates the same events.
+    """
+    rate = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", str(rows_per_batch))
+        .load()
+        .select(F.col("value").alias("id"))
+    )
+    return events_from_ids(rate, as_of, seed)
+
+
+def events_from_ids(ids: DataFrame, as_of: datetime, seed: int = 0) -> DataFrame:
+    """Generated events for a DataFrame of row ids in column ``id``."""
     pct = _draw(seed, "type", 100)
     bound = 0
     branches = []

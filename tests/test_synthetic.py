@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shoplake.sources.synthetic import generate_events
+from shoplake.sources.synthetic import generate_event_stream, generate_events
+from shoplake.streaming.triggers import AVAILABLE_NOW, with_trigger
 
 AS_OF = dt.datetime(2026, 10, 5, 12, tzinfo=dt.timezone.utc)
 
@@ -29,3 +30,16 @@ def test_generation_is_reproducible_across_partitionings(spark):
     a = sorted(tuple(r) for r in generate_events(spark, 500, AS_OF, seed=1, partitions=1).collect())
     b = sorted(tuple(r) for r in generate_events(spark, 500, AS_OF, seed=1, partitions=7).collect())
     assert a == b
+
+
+def test_event_stream_yields_generated_events(spark, workdir):
+    stream = generate_event_stream(spark, 50, AS_OF, seed=2)
+    writer = stream.writeStream.format("parquet").option("path", f"{workdir}/out").option(
+        "checkpointLocation", f"{workdir}/ck")
+    q = with_trigger(writer, AVAILABLE_NOW).start()
+    q.awaitTermination(60)
+    q.stop()
+    out = spark.read.parquet(f"{workdir}/out")
+    n = out.count()
+    assert n > 0 and n % 50 == 0
+    assert out.select("event_id").distinct().count() == n
