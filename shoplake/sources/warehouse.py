@@ -39,16 +39,22 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
+def _rollup_by_day(rollup: DataFrame) -> DataFrame:
+    # Rollup rows are aggregates (a day holds one row per category and batch), so
+    # gathering a day into one task is cheap and gives one file per day.
+    return rollup.select(*ROLLUP_COLUMNS).repartition("event_date").sortWithinPartitions("event_date", "category")
+
+
 def write_rollup(rollup: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rollup rows by day: "overwrite" replaces their days, "append" adds partial rows."""
-    _day_writer(rollup.select(*ROLLUP_COLUMNS).sortWithinPartitions("event_date", "category"), mode).parquet(path)
+    _day_writer(_rollup_by_day(rollup), mode).parquet(path)
 
 
 def replace_rollup(rollup: DataFrame, path: str) -> None:
     """Replace the whole rollup table with ``rollup`` (no old day survives)."""
-    rollup.select(*ROLLUP_COLUMNS).sortWithinPartitions("event_date", "category").write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(path)
+    _rollup_by_day(rollup).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "event_date"
+    ).parquet(path)
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:

@@ -27,6 +27,7 @@ def append_partial_rollup(facts: DataFrame, store: str, batch_id: int) -> None:
     partial = build_rollup(facts).withColumn("batch_id", F.lit(batch_id).cast("long"))
     (
         partial.select(*ROLLUP_COLUMNS, "batch_id")
+        .repartition("event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id", "event_date")
