@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.functions.session import use_utc
 from shoplake.operators import metrics, quality
