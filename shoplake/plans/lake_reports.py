@@ -19,6 +19,7 @@ from shoplake.operators.facts import to_facts
 from shoplake.operators.messages import as_records, decode_messages, encode_events
 from shoplake.operators.rollup import build_rollup
 from shoplake.sources.lake import read_lake_day, register_lake, write_lake
+from shoplake.sources.topic import pending_messages
 from shoplake.sources.tables import LAKE, read_fact_table, read_lake_table, table_path
 
 
@@ -135,6 +136,12 @@ def run_publish_events(spark: SparkSession, folder: str) -> DataFrame:
     return encode_events(lake)
 
 
+def run_publish_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages for the lake's timed rows, each distinct message once, as a retry-safe publish sends them."""
+    lake = _lake(spark, folder).where(F.col("event_ts").isNotNull())
+    return pending_messages(encode_events(lake))
+
+
 def run_message_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Lake rows encoded as messages on one partition and decoded again."""
     lake = _lake(spark, folder).where(F.col("event_ts").isNotNull())

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MESSAGE_KEY = ["key", "value"]
+
 
 def _records(df: DataFrame) -> DataFrame:
     return df.select(
@@ -74,3 +76,28 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
         .option("kafka.linger.ms", "50")
         .save()
     )
+
+
+def pending_messages(messages: DataFrame, on_topic: DataFrame | None = None) -> DataFrame:
+    """Messages still to publish: each distinct (key, value) once, minus those already on the topic.
+
+    Identical messages (repeated events encode to the same bytes) are kept
+    once, so a re-run of a publishing job after a failed task or job never
+    stores a message twice; ``on_topic`` holds records already published (for
+    example a bounded read of the topic).  De-duplication combines within each
+    task first, so a message repeated very often costs one row per task.
+    """
+    distinct = messages.select(*MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
+    if on_topic is None:
+        return distinct
+    seen = on_topic.select(*MESSAGE_KEY).dropDuplicates(MESSAGE_KEY).toDF("seen_key", "seen_value")
+    # Unkeyed messages have a NULL key, so the match is null-safe.
+    same = F.col("key").eqNullSafe(F.col("seen_key")) & F.col("value").eqNullSafe(F.col("seen_value"))
+    return distinct.join(seen, same, "left_anti")
+
+
+def publish_once(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish the messages not yet on the topic, each once, with an idempotent producer."""
+    spark = messages.sparkSession
+    published = read_topic(spark, bootstrap_servers, topic)
+    publish(pending_messages(messages, published), bootstrap_servers, topic)

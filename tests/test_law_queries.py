@@ -87,3 +87,14 @@ def test_load_day_writes_ten_copies_per_row(spark):
     assert rows.count() == 10 * n
     assert rows.where(F.col("event_date") != dt.date(2026, 9, 15)).count() == 0
     assert rows.select("loaded_at").distinct().count() == 1
+
+
+def test_publish_retry_sends_each_message_once(spark):
+    folder = data_dir(ODD)
+    out = lr.run_publish_retry(spark, folder)
+    all_msgs = lr.run_publish_events(spark, folder)
+    assert out.count() == all_msgs.distinct().count() < all_msgs.count()
+    from shoplake.sources.topic import pending_messages
+
+    again = pending_messages(all_msgs, on_topic=out.limit(10))
+    assert again.count() == out.count() - 10
