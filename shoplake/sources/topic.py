@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MESSAGE_KEY = ["key", "value"]
-
 
 def _records(df: DataFrame) -> DataFrame:
     return df.select(
@@ -78,6 +76,20 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     )
 
 
+def _message_identity(messages: DataFrame) -> DataFrame:
+    # NULL-free columns identifying a message, so one shuffle serves both the
+    # de-duplication and the match against published records (unkeyed messages
+    # have a NULL key).
+    empty = F.lit(b"")
+    return messages.select(
+        F.col("key").isNull().alias("_key_null"), F.coalesce("key", empty).alias("_key"),
+        F.col("value").isNull().alias("_value_null"), F.coalesce("value", empty).alias("_value"),
+    )
+
+
+_IDENTITY = ["_key_null", "_key", "_value_null", "_value"]
+
+
 def pending_messages(messages: DataFrame, on_topic: DataFrame | None = None) -> DataFrame:
     """Messages still to publish: each distinct (key, value) once, minus those already on the topic.
 
@@ -87,13 +99,14 @@ def pending_messages(messages: DataFrame, on_topic: DataFrame | None = None) ->
     example a bounded read of the topic).  De-duplication combines within each
     task first, so a message repeated very often costs one row per task.
     """
-    distinct = messages.select(*MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
-    if on_topic is None:
-        return distinct
-    seen = on_topic.select(*MESSAGE_KEY).dropDuplicates(MESSAGE_KEY).toDF("seen_key", "seen_value")
-    # Unkeyed messages have a NULL key, so the match is null-safe.
-    same = F.col("key").eqNullSafe(F.col("seen_key")) & F.col("value").eqNullSafe(F.col("seen_value"))
-    return distinct.join(seen, same, "left_anti")
+    distinct = _message_identity(messages).dropDuplicates(_IDENTITY)
+    if on_topic is not None:
+        seen = _message_identity(on_topic).dropDuplicates(_IDENTITY)
+        distinct = distinct.join(seen, _IDENTITY, "left_anti")
+    return distinct.select(
+        F.when(~F.col("_key_null"), F.col("_key")).alias("key"),
+        F.when(~F.col("_value_null"), F.col("_value")).alias("value"),
+    )
 
 
 def publish_once(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

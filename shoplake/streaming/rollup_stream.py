@@ -59,5 +59,5 @@ def summary_input(lake_rows: DataFrame) -> DataFrame:
     """
     return lake_rows.where(F.col("event_date").isNotNull()).select(
         "event_date", "category", F.col("user_id").cast("long").alias("user_id"),
-        "event_type", F.col("price").try_cast("decimal(20,2)").alias("price"),
+        "event_type", F.col("price").try_cast("decimal(28,2)").alias("price"),
     )
