@@ -33,6 +33,8 @@ def spread_partitions(df: DataFrame, multiplier: int) -> int | None:
     needed.  Otherwise the rows are spread over up to ``multiplier`` times as
     many partitions (at most one round of the cluster's task slots).
     """
+    if df.isStreaming:
+        return None
     slots = df.sparkSession.sparkContext.defaultParallelism
     current = df.rdd.getNumPartitions()
     if current >= slots:

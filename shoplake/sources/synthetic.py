@@ -2,7 +2,7 @@
 
 Each row comes from ``spark.range``; every field is a hash of (seed, row id,
 field), so the same call always gives the same events, in any partitioning.
-The value ranges follow the shop's event generator.
+Fields are drawn independently: a product has no fixed category or price.
 """
 
 from __future__ import annotations
