@@ -187,3 +187,15 @@ def load_checks_frame(spark: SparkSession, checks: list[LoadCheck]) -> DataFrame
     return spark.createDataFrame(
         rows, "event_date date, expected bigint, loaded bigint, in_agg bigint, ok boolean"
     )
+
+
+def outcome_frame(spark: SparkSession, outcome: LoadOutcome) -> DataFrame:
+    """A load job's outcome, one row per requested day: loaded, check_failed, refused or skipped."""
+    rows = [(c.event_date, "loaded" if c.ok else "check_failed", c.expected, c.loaded, c.in_agg, None)
+            for c in outcome.loaded]
+    rows += [(d, "refused", None, None, None, why) for d, why in outcome.refused.items()]
+    rows += [(d, "skipped", None, None, None, "no lake events") for d in outcome.skipped]
+    return spark.createDataFrame(
+        sorted(rows, key=lambda r: r[0]),
+        "event_date date, status string, expected bigint, loaded bigint, in_agg bigint, reason string",
+    )
