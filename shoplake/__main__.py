@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one subcommand; returns the process exit status."""
     args = _parser().parse_args(argv)
     if args.command in ("load-day",):
         parse_day(args.date)

@@ -19,18 +19,22 @@ def _type_is(value: str, event_type: str) -> Column:
 
 
 def is_view(event_type: str = "event_type") -> Column:
+    """The event is a product view (exact match)."""
     return _type_is(VIEW, event_type)
 
 
 def is_cart(event_type: str = "event_type") -> Column:
+    """The event adds a product to the cart (exact match)."""
     return _type_is(ADD_TO_CART, event_type)
 
 
 def is_purchase(event_type: str = "event_type") -> Column:
+    """The event is a purchase (exact match)."""
     return _type_is(PURCHASE, event_type)
 
 
 def is_known_type(event_type: str = "event_type") -> Column:
+    """The event type is one the funnel counts; other values count only as activity."""
     return F.col(event_type).isin(VIEW, ADD_TO_CART, PURCHASE)
 
 

@@ -29,14 +29,17 @@ def run_rollup_day_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per day, merged from the per-category user states."""
     return metrics.daily_active_users(_rollup(spark, folder))
 
 
 def run_daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: views, cart additions, purchases and the two conversion percentages."""
     return metrics.daily_funnel(_rollup(spark, folder))
 
 
 def run_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The day report: active users, funnel counts, revenue, conversions and average check."""
     return metrics.daily_summary(_rollup(spark, folder))
 
 
@@ -54,47 +57,57 @@ def run_one_day_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, purchases, distinct buyers and average check per day and category."""
     return metrics.category_revenue(_rollup(spark, folder))
 
 
 def run_category_period_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, purchases, buyers and average check per category over all days, ranked by revenue."""
     return metrics.category_period_revenue(_rollup(spark, folder))
 
 
 def run_overall_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-period conversions and average check, to compare with expected shop behaviour."""
     return metrics.overall_funnel(_rollup(spark, folder))
 
 
 def run_active_users_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users over each trailing seven-day window, from merged day states."""
     return metrics.active_users_range(_rollup(spark, folder), days=7)
 
 
 def run_category_daily_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per day and category, with each category's share of the day's users."""
     return metrics.category_daily_users(_rollup(spark, folder))
 
 
 def run_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers per day across categories, and their share of the day's users."""
     return metrics.daily_buyers(_rollup(spark, folder))
 
 
 def run_dau_estimate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the rollup's daily active users stray from the exact distinct count."""
     use_utc(spark)
     facts = read_fact_table(spark, folder)
     return metrics.dau_estimate_audit(facts, build_rollup(facts))
 
 
 def run_reconcile_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, fact rows against the rollup's counter total; days on both sides only."""
     use_utc(spark)
     facts = read_fact_table(spark, folder)
     return quality.reconcile(facts, build_rollup(facts), how="inner")
 
 
 def run_fact_events_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per loaded day, to confirm a reload kept the day whole."""
     use_utc(spark)
     return quality.events_per_day(read_fact_table(spark, folder))
 
 
 def run_fact_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loaded day, event ids found more than once and the rows beyond one per id."""
     use_utc(spark)
     return quality.fact_duplicate_ids(read_fact_table(spark, folder))
 

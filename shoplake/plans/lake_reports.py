@@ -29,26 +29,32 @@ def _lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_event_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Total lake rows, repeats and undated rows included."""
     return quality.event_count(_lake(spark, folder))
 
 
 def run_lake_events_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake rows per event day (undated rows as a NULL day), to see which days are filled."""
     return quality.events_per_day(_lake(spark, folder))
 
 
 def run_event_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each stored event type among lake rows."""
     return quality.event_type_mix(_lake(spark, folder))
 
 
 def run_duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """How many event ids occur in more than one lake row."""
     return quality.duplicate_event_ids(_lake(spark, folder))
 
 
 def run_replayed_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, topic records written more than once: the trace of a replayed stream."""
     return quality.replayed_offsets(_lake(spark, folder))
 
 
 def run_load_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lake day, the rows that would make a day load refuse, found before loading."""
     return quality.load_readiness(_lake(spark, folder))
 
 
@@ -56,11 +62,13 @@ AVAILABILITY_RANGE = (date(2026, 8, 25), date(2026, 10, 2))
 
 
 def run_day_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Which days from 2026-08-25 to 2026-10-02 hold lake events, so empty days are skipped."""
     start, end = AVAILABILITY_RANGE
     return quality.day_availability(_lake(spark, folder), start, end)
 
 
 def run_amplify_user_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, whether a user step of 1000 keeps ten copies' users apart."""
     return quality.amplify_user_overlap(_lake(spark, folder), multiplier=10, user_step=1000)
 
 
@@ -71,6 +79,7 @@ def run_amplify_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_fact_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated lake rows as typed fact rows with one load time for the run."""
     lake = _lake(spark, folder).where(F.col("event_date").isNotNull())
     return to_facts(lake, loaded_at=now_seconds())
 
@@ -96,6 +105,7 @@ def run_amplified_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stale_fact_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose loaded facts no longer match the lake: missing, stale, orphan or current."""
     lake = _lake(spark, folder)
     return quality.stale_fact_days(lake, read_fact_table(spark, folder), multiplier=10)
 

@@ -156,6 +156,7 @@ def load_day(lake: DataFrame, facts_path: str, rollup_path: str, day: str, multi
 
 
 def days_between(start: date, end_exclusive: date) -> list[date]:
+    """The calendar days from ``start`` up to, not including, ``end_exclusive``."""
     return [start + timedelta(days=i) for i in range((end_exclusive - start).days)]
 
 

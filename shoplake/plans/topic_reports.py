@@ -27,6 +27,7 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_message_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's payload as text with its partition and offset, for inspection."""
     return message_view(_records(spark, folder))
 
 
@@ -40,6 +41,7 @@ def run_message_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, records against rows ingestion keeps and drops."""
     return quality.ingest_reconciliation(_records(spark, folder))
 
 
@@ -58,6 +60,7 @@ def run_dropped_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event day, records arriving after the day ended (and 72 hours later), and the longest delay."""
     return quality.late_arrivals(_records(spark, folder))
 
 

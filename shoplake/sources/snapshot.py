@@ -17,4 +17,5 @@ def write_snapshot(rows: DataFrame, path: str) -> int:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the snapshot at ``path``."""
     return spark.read.parquet(path)

@@ -18,6 +18,7 @@ FACTS = "fact_events"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in a table folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
