@@ -56,6 +56,16 @@ def daily_funnel(rollup: DataFrame) -> DataFrame:
     ).orderBy("event_date")
 
 
+def category_funnel(rollup: DataFrame) -> DataFrame:
+    """Step totals and conversion percentages per day and category."""
+    m = merged_states(rollup, ["event_date", "category"])
+    return m.select(
+        "event_date", "category", *COUNTERS,
+        percent(F.col("carts"), F.col("views")).alias("view_to_cart_pct"),
+        percent(F.col("purchases"), F.col("carts")).alias("cart_to_purchase_pct"),
+    ).orderBy("event_date", "category")
+
+
 def daily_summary(rollup: DataFrame) -> DataFrame:
     """The day report: active users, funnel counts, revenue, conversions and average check."""
     d = _daily(rollup).select("event_date", estimate("users").alias("dau"), *COUNTERS, "revenue")

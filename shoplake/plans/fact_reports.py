@@ -38,6 +38,11 @@ def run_daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.daily_funnel(_rollup(spark, folder))
 
 
+def run_category_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and category: views, cart additions, purchases and the two conversion percentages."""
+    return metrics.category_funnel(_rollup(spark, folder))
+
+
 def run_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The day report: active users, funnel counts, revenue, conversions and average check."""
     return metrics.daily_summary(_rollup(spark, folder))
@@ -149,6 +154,19 @@ SELECT event_date, views AS total_views, carts AS total_carts, purchases AS tota
 FROM d ORDER BY event_date
 """
 
+CATEGORY_FUNNEL_SQL = """
+WITH c AS (
+  SELECT event_date, category,
+         count(*) FILTER (WHERE event_type = 'view')::BIGINT AS views,
+         count(*) FILTER (WHERE event_type = 'add_to_cart')::BIGINT AS carts,
+         count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases
+  FROM fact_events GROUP BY event_date, category)
+SELECT event_date, category, views, carts, purchases,
+       round_even(100.0 * carts / nullif(views, 0) * 10, 0) / 10 AS view_to_cart_pct,
+       round_even(100.0 * purchases / nullif(carts, 0) * 10, 0) / 10 AS cart_to_purchase_pct
+FROM c ORDER BY event_date, category
+"""
+
 DAILY_SUMMARY_SQL = _DAILY_TOTALS + """
 SELECT event_date, dau, views, carts, purchases, revenue,
        round_even(100.0 * carts / nullif(views, 0) * 10, 0) / 10 AS view_to_cart_pct,

@@ -10,6 +10,7 @@ CASES = [
     (fr.run_daily_active_users, fr.DAILY_ACTIVE_USERS_SQL),
     (fr.run_daily_funnel, fr.DAILY_FUNNEL_SQL),
     (fr.run_daily_summary, fr.DAILY_SUMMARY_SQL),
+    (fr.run_category_funnel, fr.CATEGORY_FUNNEL_SQL),
     (fr.run_one_day_summary, fr.ONE_DAY_SUMMARY_SQL),
     (fr.run_category_revenue, fr.CATEGORY_REVENUE_SQL),
     (fr.run_category_period_revenue, fr.CATEGORY_PERIOD_REVENUE_SQL),
