@@ -152,3 +152,31 @@ def test_lake_layout_and_day_pruning(spark, workdir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2026-10-06" in plan
     assert [r.event_id for r in df.collect()] == ["e08"]
+
+
+def test_snapshot_is_replaced_not_appended(spark, workdir):
+    from shoplake.operators.messages import message_view
+    from shoplake.sources.snapshot import read_snapshot, write_snapshot
+
+    records = _records(spark, GOLDEN, 0)
+    path = f"{workdir}/snapshot"
+    assert write_snapshot(message_view(records), path) == 9
+    assert write_snapshot(message_view(records), path) == 9
+    assert read_snapshot(spark, path).count() == 9
+
+
+def test_ingest_quarantines_dropped_records_beside_the_lake(spark, workdir):
+    good = _records(spark, GOLDEN[:3], 0)
+    # A truncated payload and an empty record, made up for the test.
+    bad = spark.createDataFrame(
+        [(None, b'{"event_id": "x", "user_', "shop_events", 0, 3, dt.datetime(2026, 10, 6), 0),
+         (None, None, "shop_events", 0, 4, dt.datetime(2026, 10, 6), 0)],
+        MESSAGE_SCHEMA,
+    )
+    source = f"{workdir}/arrivals"
+    good.unionByName(bad).write.parquet(source)
+    layout = IngestLayout(f"{workdir}/ingest")
+    wait_all(run_ingest(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), layout, AVAILABLE_NOW))
+    assert read_lake(spark, layout.lake).count() == 3
+    quarantined = spark.read.parquet(layout.quarantine).orderBy("offset").collect()
+    assert [(r.offset, r.payload) for r in quarantined] == [(3, '{"event_id": "x", "user_'), (4, None)]
