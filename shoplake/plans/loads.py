@@ -21,7 +21,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import is_known_type
 from shoplake.functions.session import now_seconds
 from shoplake.operators.amplify import amplify
 from shoplake.operators.facts import to_facts
@@ -55,20 +54,17 @@ class LoadCheck:
         return self.expected == self.loaded == self.in_agg
 
 
-def unloadable(col_prefix: str = "") -> F.Column:
+def unloadable() -> F.Column:
     """A lake row the fact table cannot take: a NULL field, a negative id or a price out of range.
 
     Fact columns hold no NULLs, so a row without an event id or event time is
     refused as well.
     """
-    def c(name: str) -> F.Column:
-        return F.col(col_prefix + name)
-
-    price = c("price")
+    price = F.col("price")
     return (
-        c("user_id").isNull() | c("product_id").isNull() | c("category").isNull()
-        | price.isNull() | c("event_type").isNull() | c("event_id").isNull() | c("event_ts").isNull()
-        | (c("user_id") < 0) | (c("product_id") < 0)
+        F.col("user_id").isNull() | F.col("product_id").isNull() | F.col("category").isNull()
+        | price.isNull() | F.col("event_type").isNull() | F.col("event_id").isNull() | F.col("event_ts").isNull()
+        | (F.col("user_id") < 0) | (F.col("product_id") < 0)
         | price.try_cast("decimal(10,2)").isNull() | F.isnan(price) | (F.abs(price) >= F.lit(PRICE_LIMIT))
     )
 
@@ -78,10 +74,20 @@ def day_status(lake_days: DataFrame) -> DataFrame:
     return lake_days.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(unloadable()).alias("bad_rows"),
-        F.count_if(F.col("event_type").isNotNull() & ~is_known_type()).alias("unknown_type"),
     )
 
 
+def loaded_counts(spark: SparkSession, facts_path: str, rollup_path: str, days: list[date]) -> dict:
+    """Per day: fact rows and the rollup's counter total, read back from both tables in one job."""
+    facts = read_facts(spark, facts_path).where(F.col("event_date").isin(days)).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("n")
+    ).withColumn("table", F.lit("facts"))
+    rollup = read_rollup(spark, rollup_path).where(F.col("event_date").isin(days)).groupBy("event_date").agg(
+        (F.sum("views") + F.sum("carts") + F.sum("purchases")).alias("n")
+    ).withColumn("table", F.lit("rollup"))
+    return {(r["table"], r["event_date"]): int(r["n"] or 0) for r in facts.unionByName(rollup).collect()}
+
+
 def amplified_facts(lake_days: DataFrame, multiplier: int, user_step: int, loaded_at: datetime,
                     seed: int = 0) -> DataFrame:
     """Fact rows for lake rows: amplification, then the typed fact projection."""
@@ -90,6 +96,8 @@ def amplified_facts(lake_days: DataFrame, multiplier: int, user_step: int, loade
 
 @dataclass
 class LoadOutcome:
+    """What a load job did: checks of the loaded days, skipped (empty) days, refused days and why."""
+
     loaded: list[LoadCheck]
     skipped: list[date]
     refused: dict[date, str]
@@ -126,13 +134,9 @@ def load_days(lake: DataFrame, facts_path: str, rollup_path: str, days: list[dat
     write_rollup(build_rollup(written), rollup_path, mode="overwrite")
 
     m = multiplier if multiplier > 1 else 1
-    loaded = {r["event_date"]: r["n"] for r in
-              written.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    in_agg = {r["event_date"]: r["n"] for r in
-              read_rollup(spark, rollup_path).where(F.col("event_date").isin(good))
-              .groupBy("event_date").agg((F.sum("views") + F.sum("carts") + F.sum("purchases")).alias("n"))
-              .collect()}
-    checks = [LoadCheck(d, status[d]["rows"] * m, int(loaded.get(d, 0)), int(in_agg.get(d) or 0)) for d in good]
+    counts = loaded_counts(spark, facts_path, rollup_path, good)
+    checks = [LoadCheck(d, status[d]["rows"] * m, counts.get(("facts", d), 0), counts.get(("rollup", d), 0))
+              for d in good]
     bad = [c for c in checks if not c.ok]
     if verify and bad:
         raise LoadCheckFailed(
