@@ -98,7 +98,7 @@ def run_lake_rebuild_from_topic(spark: SparkSession, folder: str) -> DataFrame:
 DECODED_RECORDS_SQL = """
 WITH m AS (SELECT partition, "offset", "timestamp", decode(value) AS v FROM event_messages),
 o AS (SELECT *, CASE WHEN v IS NOT NULL AND json_valid(v) AND json_type(v::JSON) = 'OBJECT' THEN v::JSON END AS j FROM m),
-f AS (
+p AS (
   SELECT partition, "offset", "timestamp",
          j IS NOT NULL AND coalesce(json_type(j, '$.event_id'), 'NULL') <> 'NULL' AS ingested,
          CASE WHEN json_type(j, '$.event_id') = 'NULL' THEN NULL ELSE j ->> '$.event_id' END AS event_id,
@@ -110,8 +110,13 @@ f AS (
          CASE WHEN json_type(j, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
               THEN try_cast(j ->> '$.price' AS DOUBLE) END AS price,
          CASE WHEN json_type(j, '$.event_type') = 'NULL' THEN NULL ELSE j ->> '$.event_type' END AS event_type,
-         try_cast(CASE WHEN json_type(j, '$.event_ts') = 'VARCHAR' THEN j ->> '$.event_ts' END AS TIMESTAMPTZ) AS event_ts
-  FROM o)
+         CASE WHEN json_type(j, '$.event_ts') = 'VARCHAR' THEN j ->> '$.event_ts' END AS ts_text
+  FROM o),
+f AS (
+  SELECT * EXCLUDE (ts_text),
+         CASE WHEN regexp_matches(ts_text, '(Z|[+-][0-9][0-9]:?[0-9][0-9])$') THEN try_cast(ts_text AS TIMESTAMPTZ)
+              ELSE try_cast(ts_text AS TIMESTAMP) AT TIME ZONE 'UTC' END AS event_ts
+  FROM p)
 """
 
 STREAM_INGEST_SQL = DECODED_RECORDS_SQL + """
