@@ -24,9 +24,26 @@ def parsed_payload(value: str | Column = "value") -> Column:
     return F.from_json(col.cast("string"), EVENT_JSON_SCHEMA)
 
 
+# ISO-8601 texts without a zone: date and time with seconds, without seconds,
+# and a bare date.  All of them mean UTC.
+_ZONELESS_SECONDS = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?$"
+_ZONELESS_MINUTES = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}$"
+_DATE_ONLY = r"^\d{4}-\d{1,2}-\d{1,2}$"
+
+
 def parse_event_time(text: Column) -> Column:
-    """ISO-8601 text to a timestamp; NULL when the text does not parse."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 text to a timestamp; NULL when the text does not parse.
+
+    A zone suffix (Z or +HH:MM) is honoured; text without one is read as UTC
+    whatever the session time zone.
+    """
+    utc_text = (
+        F.when(text.rlike(_ZONELESS_SECONDS), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ZONELESS_MINUTES), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
+        .otherwise(text)
+    )
+    return F.try_to_timestamp(utc_text)
 
 
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -70,8 +87,22 @@ def message_view(records: DataFrame) -> DataFrame:
 
 
 def event_time_text(ts: Column) -> Column:
-    """Event time as ISO text in whole seconds without a zone (session must be UTC)."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    """Event time as UTC ISO text in whole seconds, without a zone (yyyy-MM-ddTHH:mm:ss).
+
+    Built from epoch seconds, so the text is the same whatever the session time zone.
+    """
+    secs = F.unix_seconds(ts)
+    day = F.floor(secs / F.lit(86400)).cast("int")
+    sod = F.pmod(secs, F.lit(86400))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_from_unix_date(day).cast("string"), F.lit("T"),
+        two(F.floor(sod / 3600)), F.lit(":"), two(F.pmod(F.floor(sod / 60), F.lit(60))), F.lit(":"),
+        two(F.pmod(sod, F.lit(60))),
+    )
 
 
 def encode_events(events: DataFrame) -> DataFrame:
