@@ -1,4 +1,4 @@
-"""Reports and jobs over the topic's records.
+"""Reports over the topic's records.
 
 Each ``run_*`` function takes a folder of shop tables and reads its
 ``event_messages`` as a bounded batch.  Decoding follows the ingest stream, so
@@ -7,16 +7,14 @@ batch audits and the stream always agree on what is kept.
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.session import run_folder, use_utc
 from shoplake.operators import quality
-from shoplake.operators.messages import decode_messages, dropped_records, message_view
-from shoplake.sources.lake import read_lake, write_lake
+from shoplake.operators.messages import message_view
+from shoplake.plans.lake_jobs import quarantine_dropped, rebuild_lake_from_topic
+from shoplake.sources.lake import read_lake
 from shoplake.sources.snapshot import read_snapshot, write_snapshot
 from shoplake.sources.tables import read_messages
 
@@ -45,11 +43,6 @@ def run_ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.ingest_reconciliation(_records(spark, folder))
 
 
-def quarantine_dropped(records: DataFrame, path: str) -> None:
-    """Write the records that ingestion drops to a quarantine folder (replacing it)."""
-    dropped_records(records).write.mode("overwrite").parquet(path)
-
-
 def run_dropped_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Dropped records written to a quarantine folder beside a lake, read back."""
     base = run_folder(spark, "dropped_messages")
@@ -64,28 +57,6 @@ def run_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrivals(_records(spark, folder))
 
 
-@dataclass(frozen=True)
-class LakeRebuild:
-    lake_root: str
-    checkpoint: str
-    starting_offsets: str
-
-
-def rebuild_lake_from_topic(records: DataFrame, lake_root: str, checkpoint: str) -> LakeRebuild:
-    """Replace the lake with the decoded topic, read as one bounded batch.
-
-    Returns where the next ingest stream should start: a new, empty checkpoint
-    folder and per-partition starting offsets just after the last record read
-    (a JSON text for the Kafka source's ``startingOffsets``).
-    """
-    write_lake(decode_messages(records), lake_root, mode="overwrite")
-    last = records.groupBy("topic", "partition").agg(F.max("offset").alias("last")).collect()
-    by_topic: dict[str, dict[str, int]] = {}
-    for r in last:
-        by_topic.setdefault(r["topic"], {})[str(r["partition"])] = int(r["last"]) + 1
-    return LakeRebuild(lake_root, checkpoint, json.dumps(by_topic, sort_keys=True))
-
-
 def run_lake_rebuild_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The lake rebuilt from the whole topic in one batch, read back from its root."""
     base = run_folder(spark, "lake_rebuild_from_topic")

@@ -11,7 +11,7 @@ from shoplake.operators import metrics
 from shoplake.operators.messages import as_records, encode_events
 from shoplake.operators.rollup import build_rollup
 from shoplake.plans.loads import LoadCheckFailed, LoadRefused, backfill, load_day
-from shoplake.plans.topic_reports import rebuild_lake_from_topic
+from shoplake.plans.lake_jobs import rebuild_lake_from_topic
 from shoplake.plans.warehouse_jobs import compact_rollup_table, rebuild_rollup
 from shoplake.sources.lake import read_lake, read_lake_day, write_lake
 from shoplake.sources.warehouse import read_facts, read_rollup, replace_days, write_facts, write_rollup
