@@ -116,7 +116,8 @@ def _loaded_days_sql(where: str) -> str:
 WITH src AS (SELECT * FROM lake_events WHERE {where}),
      ok_days AS (SELECT event_date FROM src GROUP BY event_date
                  HAVING count(*) FILTER (WHERE user_id IS NULL OR product_id IS NULL OR category IS NULL
-                          OR price IS NULL OR event_type IS NULL OR user_id < 0 OR product_id < 0
+                          OR price IS NULL OR event_type IS NULL OR event_id IS NULL OR event_ts IS NULL
+                          OR user_id < 0 OR product_id < 0
                           OR isnan(price) OR abs(price) >= 99999999.995) = 0),
      s AS (SELECT src.* FROM src JOIN ok_days USING (event_date)),
      d AS (
