@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from shoplake.functions.session import run_folder, use_utc
 from shoplake.operators import metrics
 from shoplake.plans.loads import (
-    LoadOutcome, backfill, load_checks_frame, load_day, reload_recent_days,
+    LoadOutcome, backfill, load_checks_frame, load_day, outcome_frame, reload_recent_days, reload_stale_days,
 )
-from shoplake.sources.tables import read_lake_table
-from shoplake.sources.warehouse import read_facts, read_rollup
+from shoplake.sources.tables import read_fact_table, read_lake_table
+from shoplake.sources.warehouse import read_facts, read_rollup, write_facts
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +111,17 @@ def run_reload_recent_days(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_summary(spark, rollup_path, outcome)
 
 
+def run_reload_stale_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the facts into a fact table, reload the days that no longer match the lake, report each."""
+    use_utc(spark)
+    facts_path, rollup_path = _paths(spark, "reload_stale_days")
+    write_facts(read_fact_table(spark, folder), facts_path)
+    outcome = reload_stale_days(read_lake_table(spark, folder), read_facts(spark, facts_path), facts_path,
+                                rollup_path, MULTIPLIER, USER_STEP)
+    _report(outcome)
+    return outcome_frame(spark, outcome)
+
+
 def _loaded_days_sql(where: str) -> str:
     return f"""
 WITH src AS (SELECT * FROM lake_events WHERE {where}),
@@ -153,3 +164,22 @@ SELECT event_date, (10 * count(*))::BIGINT AS facts, count(*)::BIGINT AS lake_ro
 FROM lake_events WHERE event_date IN (DATE '2026-09-14', DATE '2026-09-15')
 GROUP BY event_date ORDER BY event_date
 """
+
+RELOAD_STALE_DAYS_SQL = """
+WITH l AS (SELECT event_date, count(*) AS rows,
+                  count(*) FILTER (WHERE user_id IS NULL OR product_id IS NULL OR category IS NULL OR price IS NULL
+                                   OR event_type IS NULL OR event_id IS NULL OR event_ts IS NULL
+                                   OR user_id < 0 OR product_id < 0 OR isnan(price)
+                                   OR abs(price) >= 99999999.995) AS bad,
+                  count(*) FILTER (WHERE event_type IN ('view', 'add_to_cart', 'purchase')) AS known
+           FROM lake_events WHERE event_date IS NOT NULL GROUP BY event_date),
+     f AS (SELECT event_date, count(*) AS n FROM fact_events GROUP BY event_date),
+     todo AS (SELECT l.* FROM l LEFT JOIN f USING (event_date) WHERE coalesce(f.n, 0) <> 10 * l.rows)
+SELECT event_date,
+       CASE WHEN bad > 0 THEN 'refused' WHEN known = rows THEN 'loaded' ELSE 'check_failed' END AS status,
+       CASE WHEN bad = 0 THEN 10 * rows END::BIGINT AS expected,
+       CASE WHEN bad = 0 THEN 10 * rows END::BIGINT AS loaded,
+       CASE WHEN bad = 0 THEN 10 * known END::BIGINT AS in_agg,
+       CASE WHEN bad > 0 THEN bad || ' unloadable rows' END AS reason
+FROM todo ORDER BY event_date
+"""

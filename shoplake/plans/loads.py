@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.session import now_seconds
 from shoplake.operators.amplify import amplify
 from shoplake.operators.facts import to_facts
-from shoplake.operators.quality import PRICE_LIMIT
+from shoplake.operators.quality import PRICE_LIMIT, stale_fact_days
 from shoplake.operators.rollup import build_rollup
 from shoplake.sources.lake import parse_day
 from shoplake.sources.warehouse import read_facts, read_rollup, write_facts, write_rollup
@@ -186,6 +186,20 @@ def reload_recent_days(lake: DataFrame, facts_path: str, rollup_path: str, as_of
     return backfill(lake, facts_path, rollup_path, start, as_of, multiplier, user_step, loaded_at, seed)
 
 
+def reload_stale_days(lake: DataFrame, facts: DataFrame, facts_path: str, rollup_path: str,
+                      multiplier: int = 10, user_step: int = 1000, loaded_at: datetime | None = None,
+                      seed: int = 0) -> LoadOutcome:
+    """Load again every day whose facts no longer match the lake (missing or stale), in one job.
+
+    ``facts`` is the current fact table; the day list (one row per day) is the
+    only thing brought to the driver.
+    """
+    days = [r["event_date"] for r in stale_fact_days(lake, facts, multiplier)
+            .where(F.col("status").isin("missing", "stale")).select("event_date").collect()]
+    return load_days(lake, facts_path, rollup_path, days, multiplier, user_step, loaded_at, seed,
+                     skip_empty=True, verify=False)
+
+
 def load_checks_frame(spark: SparkSession, checks: list[LoadCheck]) -> DataFrame:
     """Load checks as rows: event_date, expected, loaded, in_agg, ok."""
     rows = [(c.event_date, c.expected, c.loaded, c.in_agg, c.ok) for c in checks]

@@ -10,6 +10,7 @@ CASES = [
     (ld.run_load_day_rerun, ld.LOAD_DAY_RERUN_SQL),
     (ld.run_backfill, ld.BACKFILL_SQL),
     (ld.run_reload_recent_days, ld.RELOAD_RECENT_DAYS_SQL),
+    (ld.run_reload_stale_days, ld.RELOAD_STALE_DAYS_SQL),
 ]
 
 
