@@ -6,10 +6,10 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoplake.operators.messages import decode_messages, dropped_records
-from shoplake.sources.lake import write_lake
+from shoplake.operators.messages import dropped_records
+from shoplake.streaming.ingest import start_ingest, wait_all
+from shoplake.streaming.triggers import AVAILABLE_NOW
 
 
 def quarantine_dropped(records: DataFrame, path: str) -> None:
@@ -27,15 +27,22 @@ class LakeRebuild:
 
 
 def rebuild_lake_from_topic(records: DataFrame, lake_root: str, checkpoint: str) -> LakeRebuild:
-    """Replace the lake with the decoded topic, read as one bounded batch.
-
-    Returns where the next ingest stream should start: a new, empty checkpoint
-    folder and per-partition starting offsets just after the last record read
-    (a JSON text for the Kafka source's ``startingOffsets``).
+    """Rebuild the lake from the whole topic in one bounded run of the ingest sink.
+
+    ``records`` is a record stream (the topic from its earliest offset);
+    ``lake_root`` and ``checkpoint`` are new folders.  The run processes every
+    record available when it starts, in one available-now pass, and stops.
+    Writing through the file sink matters: the lake's ``_spark_metadata`` log
+    then lists the rebuilt files, so they stay visible once the ongoing stream
+    appends to the same lake -- a lake written by a plain batch job would have
+    its files hidden by the log the stream starts.  The stream that follows uses
+    ``checkpoint`` and starts after the last offset read (also returned, as the
+    source's end offsets).  Running the rebuild again on the same folders reads
+    nothing new and changes nothing.
     """
-    write_lake(decode_messages(records), lake_root, mode="overwrite")
-    last = records.groupBy("topic", "partition").agg(F.max("offset").alias("last")).collect()
-    by_topic: dict[str, dict[str, int]] = {}
-    for r in last:
-        by_topic.setdefault(r["topic"], {})[str(r["partition"])] = int(r["last"]) + 1
-    return LakeRebuild(lake_root, checkpoint, json.dumps(by_topic, sort_keys=True))
+    query = start_ingest(records, lake_root, checkpoint, trigger=AVAILABLE_NOW, name=None)
+    wait_all([query])
+    progress = query.lastProgress or {}
+    sources = progress.get("sources") or [{}]
+    offsets = sources[0].get("endOffset")
+    return LakeRebuild(lake_root, checkpoint, json.dumps(offsets, sort_keys=True) if offsets is not None else "")

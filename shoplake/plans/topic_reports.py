@@ -16,7 +16,7 @@ from shoplake.operators.messages import message_view
 from shoplake.plans.lake_jobs import quarantine_dropped, rebuild_lake_from_topic
 from shoplake.sources.lake import read_lake
 from shoplake.sources.snapshot import read_snapshot, write_snapshot
-from shoplake.sources.tables import read_messages
+from shoplake.sources.tables import read_messages, stream_messages
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +58,10 @@ def run_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_lake_rebuild_from_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The lake rebuilt from the whole topic in one batch, read back from its root."""
+    """The lake rebuilt from the whole topic in one bounded run, read back from its root."""
+    use_utc(spark)
     base = run_folder(spark, "lake_rebuild_from_topic")
-    result = rebuild_lake_from_topic(_records(spark, folder), f"{base}/lake", f"{base}/checkpoint")
+    result = rebuild_lake_from_topic(stream_messages(spark, folder), f"{base}/lake", f"{base}/checkpoint")
     return read_lake(spark, result.lake_root)
 
 

@@ -137,12 +137,28 @@ def test_stream_restart_with_late_events(spark, workdir):
 
 
 def test_lake_rebuild_twice_gives_each_record_once(spark, workdir):
-    records = _records(spark, GOLDEN, 100).withColumn("topic", F.lit("shop_events"))
-    for n in range(2):
-        result = rebuild_lake_from_topic(records, f"{workdir}/lake", f"{workdir}/ck{n}")
+    source = f"{workdir}/topic"
+    _records(spark, GOLDEN, 100).withColumn("topic", F.lit("shop_events")).write.parquet(source)
+    records = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source)
+    for _ in range(2):
+        result = rebuild_lake_from_topic(records, f"{workdir}/lake", f"{workdir}/ck")
+        lake = read_lake(spark, result.lake_root)
+        assert lake.count() == 9
+        assert lake.select("kafka_partition", "kafka_offset").distinct().count() == 9
+
+
+def test_stream_after_a_rebuild_keeps_the_rebuilt_rows_visible(spark, workdir):
+    source = f"{workdir}/topic"
+    _records(spark, GOLDEN[:5], 0).write.parquet(source)
+    records = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source)
+    result = rebuild_lake_from_topic(records, f"{workdir}/lake", f"{workdir}/ck")
+    _records(spark, GOLDEN[5:], 5).write.mode("append").parquet(source)
+    from shoplake.streaming.ingest import start_ingest
+
+    wait_all([start_ingest(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), result.lake_root,
+                           result.checkpoint, AVAILABLE_NOW)])
     lake = read_lake(spark, result.lake_root)
-    assert lake.count() == 9
-    assert result.starting_offsets == '{"shop_events": {"0": 109}}'
+    assert sorted(r.kafka_offset for r in lake.collect()) == list(range(9))
 
 
 def test_lake_layout_and_day_pruning(spark, workdir):
