@@ -46,7 +46,11 @@ def register_lake(spark: SparkSession, root: str, view: str = "raw_events") -> D
 
 
 def write_lake(events: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write lake rows partitioned by event day (a batch rebuild of the lake).
+    """Write lake rows partitioned by event day as a batch, for a lake no stream feeds.
+
+    A lake that an ingest stream appends to must be written only by its sink:
+    once the sink's ``_spark_metadata`` log exists, readers of the root see only
+    the files it lists.
 
     Rows are range-partitioned by (event_date, kafka_partition, kafka_offset)
     before writing: each task writes a contiguous run of days, so few files are
