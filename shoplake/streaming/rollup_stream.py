@@ -1,15 +1,19 @@
 """Incremental rollup: each micro-batch of facts appends its own partial rollup rows.
 
-Partial rows are written per batch id under ``batch_id=<id>/event_date=<day>/``
-with dynamic partition overwrite.  ``foreachBatch`` is at-least-once: a batch
-replayed after a failure rewrites exactly its own folders, so it is never
-counted twice.  Readers merge all partial rows (sketch union, sums), which is
+Partial rows are written per stream and batch id under
+``stream=<id>/batch_id=<id>/event_date=<day>/`` with dynamic partition
+overwrite.  ``foreachBatch`` is at-least-once: a batch replayed after a failure
+rewrites exactly its own folders, so it is never counted twice.  The stream id
+is derived from the checkpoint location, because batch ids restart at 0 under
+a new checkpoint: a new stream never overwrites an older stream's batches.  Readers merge all partial rows (sketch union, sums), which is
 correct for any split of the facts into batches, and can read while batches
 are being appended: a batch's folders appear when its write commits.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,18 +23,26 @@ from shoplake.functions.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from shoplake.operators.rollup import build_rollup
 from shoplake.streaming.triggers import DEFAULT_TRIGGER, with_trigger
 
-PARTIAL_SCHEMA = T.StructType(ROLLUP_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+PARTIAL_SCHEMA = T.StructType(
+    ROLLUP_SCHEMA.fields + [T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType())]
+)
+
+
+def stream_id(checkpoint: str) -> str:
+    """A short, stable id for the stream that owns ``checkpoint``."""
+    return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
-def append_partial_rollup(facts: DataFrame, store: str, batch_id: int) -> None:
-    """Write the partial rollup of one batch of facts as batch ``batch_id`` (replacing a replay)."""
-    partial = build_rollup(facts).withColumn("batch_id", F.lit(batch_id).cast("long"))
+def append_partial_rollup(facts: DataFrame, store: str, batch_id: int, stream: str = "batch") -> None:
+    """Write the partial rollup of one batch of facts as (stream, batch_id), replacing a replay."""
+    partial = build_rollup(facts).select(
+        *ROLLUP_COLUMNS, F.lit(stream).alias("stream"), F.lit(batch_id).cast("long").alias("batch_id")
+    )
     (
-        partial.select(*ROLLUP_COLUMNS, "batch_id")
-        .repartition("event_date")
+        partial.repartition("event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", "event_date")
+        .partitionBy("stream", "batch_id", "event_date")
         .parquet(store)
     )
 
@@ -44,8 +56,10 @@ def start_rollup_stream(facts: DataFrame, store: str, checkpoint: str,
                         trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Start appending one partial rollup per micro-batch of a fact stream."""
 
+    owner = stream_id(checkpoint)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_partial_rollup(batch, store, batch_id)
+        append_partial_rollup(batch, store, batch_id, owner)
 
     writer = facts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

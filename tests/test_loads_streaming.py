@@ -196,3 +196,21 @@ def test_ingest_quarantines_dropped_records_beside_the_lake(spark, workdir):
     assert read_lake(spark, layout.lake).count() == 3
     quarantined = spark.read.parquet(layout.quarantine).orderBy("offset").collect()
     assert [(r.offset, r.payload) for r in quarantined] == [(3, '{"event_id": "x", "user_'), (4, None)]
+
+
+def test_new_rollup_stream_does_not_overwrite_an_older_one(spark, workdir):
+    from shoplake.functions.schemas import FACT_SCHEMA
+    from shoplake.streaming.rollup_stream import start_rollup_stream
+
+    facts = golden_facts(spark)
+    src = f"{workdir}/facts_in"
+    store = f"{workdir}/partials"
+    facts.where(F.col("event_date") == day("2026-10-05")).write.parquet(src)
+    stream = spark.readStream.schema(FACT_SCHEMA).parquet(src)
+    wait_all([start_rollup_stream(stream, store, f"{workdir}/ck1", AVAILABLE_NOW)])
+    later = f"{workdir}/facts_later"
+    facts.where(F.col("event_date") != day("2026-10-05")).write.parquet(later)
+    wait_all([start_rollup_stream(spark.readStream.schema(FACT_SCHEMA).parquet(later), store, f"{workdir}/ck2",
+                                  AVAILABLE_NOW)])
+    got = [tuple(r) for r in metrics.daily_summary(read_partial_rollup(spark, store)).collect()]
+    assert got == [tuple(r) for r in metrics.daily_summary(build_rollup(facts)).collect()]
