@@ -69,3 +69,17 @@ def test_amplifying_scales_counts_and_keeps_ratios(spark, rows, m):
         assert a[2:5] == tuple(m * x for x in b[2:5])
         assert a[5] == m * b[5]
         assert a[6:] == b[6:]
+
+
+def test_distinct_users_beyond_the_exact_range_stay_within_two_percent(spark):
+    n = 300000
+    ids = spark.range(n, numPartitions=8)
+    facts = ids.select(
+        F.lit("e").alias("event_id"), (F.col("id") * 7919 + 13).alias("user_id"), F.lit(1).cast("long").alias("product_id"),
+        F.element_at(F.array(F.lit("books"), F.lit("home"), F.lit("sport")), (F.col("id") % 3 + 1).cast("int")).alias("category"),
+        F.lit(1).cast("decimal(10,2)").alias("price"), F.lit("view").alias("event_type"),
+        F.lit(dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)).alias("event_ts"),
+        F.lit(dt.date(2026, 9, 1)).alias("event_date"), F.lit(LOADED).alias("loaded_at"),
+    )
+    dau = metrics.daily_active_users(build_rollup(facts)).first().dau
+    assert abs(dau - n) / n < 0.02
