@@ -20,27 +20,36 @@ def _records(df: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
-    """Bounded read of the whole topic, from the earliest to the latest offset."""
-    df = (
+def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
+               min_partitions: int | None = None) -> DataFrame:
+    """Bounded read of the whole topic, from the earliest to the latest offset.
+
+    ``min_partitions`` splits large topic partitions into several Spark tasks;
+    records are keyed by user, so a very active user makes its topic partition
+    much larger than the others.
+    """
+    reader = (
         spark.read.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("endingOffsets", "latest")
-        .load()
     )
-    return _records(df)
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return _records(reader.load())
 
 
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       max_offsets_per_trigger: int | None = None,
-                      starting_offsets: str = "earliest") -> DataFrame:
+                      starting_offsets: str = "earliest",
+                      min_partitions: int | None = None) -> DataFrame:
     """The topic as a stream; ``starting_offsets`` applies only to the first start.
 
-    Later starts resume from the checkpoint of the query that consumes the stream.
-    After a lake rebuild, pass the rebuild's per-partition offsets and a new
-    checkpoint folder so the stream continues after the last record rebuilt.
+    Later starts resume from the checkpoint of the query that consumes the
+    stream (after a lake rebuild, that is the rebuild's checkpoint).
+    ``max_offsets_per_trigger`` bounds a micro-batch after an outage;
+    ``min_partitions`` splits a hot topic partition over several tasks.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -51,6 +60,8 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return _records(reader.load())
 
 
@@ -109,8 +120,9 @@ def pending_messages(messages: DataFrame, on_topic: DataFrame | None = None) ->
     )
 
 
-def publish_once(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+def publish_once(messages: DataFrame, bootstrap_servers: str, topic: str,
+                 min_partitions: int | None = None) -> None:
     """Publish the messages not yet on the topic, each once, with an idempotent producer."""
     spark = messages.sparkSession
-    published = read_topic(spark, bootstrap_servers, topic)
+    published = read_topic(spark, bootstrap_servers, topic, min_partitions)
     publish(pending_messages(messages, published), bootstrap_servers, topic)
