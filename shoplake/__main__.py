@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--base", required=True, help="folder for lake, quarantine and checkpoints")
     ingest.add_argument("--trigger", default=DEFAULT_TRIGGER, help='interval, or "available-now"')
     ingest.add_argument("--no-quarantine", action="store_true")
+    ingest.add_argument("--max-offsets-per-trigger", type=int)
+    ingest.add_argument("--min-partitions", type=int, help="split hot topic partitions over more tasks")
 
     for name in ("load-day", "backfill", "reload"):
         job = sub.add_parser(name)
@@ -74,7 +76,9 @@ def main(argv: list[str] | None = None) -> int:
     use_utc(spark)
 
     if args.command == "ingest":
-        records = read_topic_stream(spark, args.bootstrap, args.topic)
+        records = read_topic_stream(spark, args.bootstrap, args.topic,
+                                    max_offsets_per_trigger=args.max_offsets_per_trigger,
+                                    min_partitions=args.min_partitions)
         queries = run_ingest(records, IngestLayout(args.base), args.trigger, quarantine=not args.no_quarantine)
         wait_all(queries)
         return 0
