@@ -67,10 +67,22 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """The ``columns`` of the rows of ``df`` where ``condition`` holds, tested on computed values.
+
+    A plain ``where`` on a field of the parsed payload is pushed below the
+    projection that parses it, so Spark would parse every payload twice (once
+    for the test, once for the fields).  Selecting through a generator keeps the
+    test on the already parsed row: one parse per record.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.explode(F.when(condition, F.array(row))).alias("_row")).select("_row.*")
+
+
 def decode_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lake rows for the records that ingestion keeps, in the lake's column order."""
     decoded = decode_records(records, keep)
-    return decoded.where(F.col("ingested")).select(*LAKE_COLUMNS, *keep)
+    return rows_where(decoded, F.col("ingested"), [*LAKE_COLUMNS, *keep])
 
 
 def dropped_records(records: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from shoplake.functions.columns import is_known_type
 from shoplake.functions.schemas import LAKE_SCHEMA
-from shoplake.operators.messages import decode_records
+from shoplake.operators.messages import decode_records, rows_where
 
 # Largest absolute price that still fits decimal(10,2) after rounding to cents.
 PRICE_LIMIT = 99999999.995
@@ -143,9 +143,9 @@ def ingest_reconciliation(records: DataFrame) -> DataFrame:
 
 def late_arrivals(records: DataFrame) -> DataFrame:
     """Per event day: kept records, those arriving after the day ended, after 72 h more, max delay."""
-    d = decode_records(records, keep=("timestamp",)).where(
-        F.col("ingested") & F.col("event_date").isNotNull()
-    )
+    decoded = decode_records(records, keep=("timestamp",))
+    d = rows_where(decoded, F.col("ingested") & F.col("event_date").isNotNull(),
+                   ["event_date", "event_ts", "timestamp"])
     next_midnight = F.timestamp_seconds((F.unix_date(F.col("event_date")).cast("long") + 1) * 86400)
     late_72h = F.timestamp_seconds((F.unix_date(F.col("event_date")).cast("long") + 4) * 86400)
     delay_hours = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("event_ts"))) / F.lit(3_600_000_000.0)

@@ -68,3 +68,10 @@ def test_filtered_fact_day_prunes_partitions(spark, workdir):
     df = read_facts(spark, path).where(F.col("event_date") == dt.date(2026, 10, 6))
     assert "PartitionFilters: [isnotnull(event_date" in plan_text(df)
     assert df.count() == 1
+
+
+def test_decoding_parses_each_payload_once(spark):
+    from shoplake.operators.messages import as_records, decode_messages, encode_events
+
+    records = as_records(encode_events(lake_rows(spark)))
+    assert plan_text(decode_messages(records)).count("from_json(") == 1
