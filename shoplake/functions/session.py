@@ -29,17 +29,22 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for staged tables and stream checkpoints."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    try:
+        context = spark.sparkContext
+    except Exception:
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach") from None
+    root = context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    master = context.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="shoplake-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 

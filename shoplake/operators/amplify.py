@@ -35,8 +35,12 @@ def spread_partitions(df: DataFrame, multiplier: int) -> int | None:
     """
     if df.isStreaming:
         return None
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the input's splits.
+        return None
     if current >= slots:
         return None
     return max(1, min(slots, current * multiplier))
