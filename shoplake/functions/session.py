@@ -1,7 +1,9 @@
 """Session settings and working folders for jobs.
 
-Shop days are UTC days and event texts without a zone are UTC times, so every
-job runs with the session time zone set to UTC.
+Shop days are UTC days and event texts without a zone are UTC times.  The jobs
+compute days and times from epoch values and explicit zone suffixes, so their
+results do not depend on the session time zone; ``use_utc`` only makes a
+session the library owns (the command line) display times in UTC as well.
 
 Jobs that stage intermediate tables (a fresh lake, a fact table, a rollup store,
 a snapshot) place them under the cluster's shared checkpoint folder, named by
@@ -21,7 +23,7 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Run the session in UTC so day boundaries and zone-less texts mean UTC."""
+    """Show and cast times in UTC in this session."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -12,14 +12,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.functions.session import use_utc
 from shoplake.operators import metrics, quality
 from shoplake.operators.rollup import build_rollup, rollup_counts
 from shoplake.sources.tables import read_fact_table
 
 
 def _rollup(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
     return build_rollup(read_fact_table(spark, folder))
 
 
@@ -93,27 +91,23 @@ def run_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_dau_estimate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far the rollup's daily active users stray from the exact distinct count."""
-    use_utc(spark)
     facts = read_fact_table(spark, folder)
     return metrics.dau_estimate_audit(facts, build_rollup(facts))
 
 
 def run_reconcile_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, fact rows against the rollup's counter total; days on both sides only."""
-    use_utc(spark)
     facts = read_fact_table(spark, folder)
     return quality.reconcile(facts, build_rollup(facts), how="inner")
 
 
 def run_fact_events_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per loaded day, to confirm a reload kept the day whole."""
-    use_utc(spark)
     return quality.events_per_day(read_fact_table(spark, folder))
 
 
 def run_fact_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Per loaded day, event ids found more than once and the rows beyond one per id."""
-    use_utc(spark)
     return quality.fact_duplicate_ids(read_fact_table(spark, folder))
 
 

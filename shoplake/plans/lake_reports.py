@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.session import now_seconds, run_folder, use_utc
+from shoplake.functions.session import now_seconds, run_folder
 from shoplake.operators import metrics, quality
 from shoplake.operators.amplify import amplify
 from shoplake.operators.facts import to_facts
@@ -24,7 +24,6 @@ from shoplake.sources.tables import LAKE, read_fact_table, read_lake_table, tabl
 
 
 def _lake(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
     return read_lake_table(spark, folder)
 
 
@@ -112,7 +111,6 @@ def run_stale_fact_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_lake_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check the stored lake's columns and types; fail when one is missing or mistyped."""
-    use_utc(spark)
     lake = spark.read.parquet(table_path(folder, LAKE))
     report = quality.lake_schema_check(lake)
     bad = [r["column_name"] for r in report.collect() if not (r["present"] and r["type_ok"])]

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.session import run_folder, use_utc
+from shoplake.functions.session import run_folder
 from shoplake.operators import metrics
 from shoplake.plans.loads import (
     LoadOutcome, backfill, load_checks_frame, load_day, outcome_frame, reload_recent_days, reload_stale_days,
@@ -36,7 +36,6 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def run_load_day(spark: SparkSession, folder: str) -> DataFrame:
     """Load 2026-09-15 tenfold into a fact table and return that day's fact rows read back."""
-    use_utc(spark)
     facts_path, rollup_path = _paths(spark, "load_day")
     check = load_day(read_lake_table(spark, folder), facts_path, rollup_path, LOAD_DAY, MULTIPLIER, USER_STEP)
     return read_facts(spark, facts_path).where(F.col("event_date") == F.lit(check.event_date))
@@ -44,7 +43,6 @@ def run_load_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_load_day_check(spark: SparkSession, folder: str) -> DataFrame:
     """Load 2026-09-15 tenfold and report sent, loaded and rolled-up counts; fail when they differ."""
-    use_utc(spark)
     facts_path, rollup_path = _paths(spark, "load_day_check")
     check = load_day(read_lake_table(spark, folder), facts_path, rollup_path, LOAD_DAY, MULTIPLIER, USER_STEP)
     return load_checks_frame(spark, [check])
@@ -52,7 +50,6 @@ def run_load_day_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_load_day_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Load 2026-09-14, then 2026-09-15 twice; each day is held once in the fact table."""
-    use_utc(spark)
     facts_path, rollup_path = _paths(spark, "load_day_rerun")
     lake = read_lake_table(spark, folder)
     days = ["2026-09-14", "2026-09-15", "2026-09-15"]
@@ -92,7 +89,6 @@ def loaded_summary(spark: SparkSession, rollup_path: str, outcome: LoadOutcome)
 
 def run_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Load every day from 2026-09-01 to 2026-09-30 in one job and report each loaded day."""
-    use_utc(spark)
     facts_path, rollup_path = _paths(spark, "backfill")
     outcome = backfill(read_lake_table(spark, folder), facts_path, rollup_path, BACKFILL_START, AS_OF,
                        MULTIPLIER, USER_STEP)
@@ -102,7 +98,6 @@ def run_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_reload_recent_days(spark: SparkSession, folder: str) -> DataFrame:
     """After a backfill, load the three days before 2026-10-01 again and report them."""
-    use_utc(spark)
     facts_path, rollup_path = _paths(spark, "reload_recent_days")
     lake = read_lake_table(spark, folder)
     _report(backfill(lake, facts_path, rollup_path, BACKFILL_START, AS_OF, MULTIPLIER, USER_STEP))
@@ -113,7 +108,6 @@ def run_reload_recent_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_reload_stale_days(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the facts into a fact table, reload the days that no longer match the lake, report each."""
-    use_utc(spark)
     facts_path, rollup_path = _paths(spark, "reload_stale_days")
     write_facts(read_fact_table(spark, folder), facts_path)
     outcome = reload_stale_days(read_lake_table(spark, folder), read_facts(spark, facts_path), facts_path,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.functions.session import run_folder, use_utc
+from shoplake.functions.session import run_folder
 from shoplake.operators import metrics
 from shoplake.operators.messages import decode_messages
 from shoplake.operators.rollup import rollup_counts
@@ -25,7 +25,6 @@ from shoplake.streaming.triggers import AVAILABLE_NOW
 
 def run_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the topic's records into a new lake as a stream; return the whole lake."""
-    use_utc(spark)
     layout = IngestLayout(run_folder(spark, "stream_ingest"))
     wait_all(run_ingest(stream_messages(spark, folder), layout, trigger=AVAILABLE_NOW))
     return read_lake(spark, layout.lake)
@@ -33,7 +32,6 @@ def run_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_incremental_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Append one partial rollup per micro-batch of the fact stream; return the merged rollup."""
-    use_utc(spark)
     base = run_folder(spark, "incremental_rollup")
     q = start_rollup_stream(stream_facts(spark, folder), f"{base}/rollup", f"{base}/checkpoint", AVAILABLE_NOW)
     wait_all([q])
@@ -42,7 +40,6 @@ def run_incremental_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_streaming_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the daily summary from the record stream via per-batch partial rollups."""
-    use_utc(spark)
     base = run_folder(spark, "streaming_daily_summary")
     events = summary_input(decode_messages(stream_messages(spark, folder)))
     q = start_rollup_stream(events, f"{base}/rollup", f"{base}/checkpoint", AVAILABLE_NOW)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.session import run_folder, use_utc
+from shoplake.functions.session import run_folder
 from shoplake.operators import quality
 from shoplake.operators.messages import message_view
 from shoplake.plans.lake_jobs import quarantine_dropped, rebuild_lake_from_topic
@@ -20,7 +20,6 @@ from shoplake.sources.tables import read_messages, stream_messages
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
     return read_messages(spark, folder)
 
 
@@ -59,7 +58,6 @@ def run_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_lake_rebuild_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The lake rebuilt from the whole topic in one bounded run, read back from its root."""
-    use_utc(spark)
     base = run_folder(spark, "lake_rebuild_from_topic")
     result = rebuild_lake_from_topic(stream_messages(spark, folder), f"{base}/lake", f"{base}/checkpoint")
     return read_lake(spark, result.lake_root)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.functions.session import run_folder, use_utc
+from shoplake.functions.session import run_folder
 from shoplake.operators.rollup import build_rollup, compact_rollup
 from shoplake.sources.tables import read_fact_table
 from shoplake.sources.warehouse import read_facts, read_rollup, replace_rollup, write_facts, write_rollup
@@ -35,7 +35,6 @@ def compact_rollup_table(spark: SparkSession, rollup_path: str, staging_path: st
 
 def run_write_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write all facts as a day-partitioned sorted table and read it back with the fact schema."""
-    use_utc(spark)
     path = f"{run_folder(spark, 'write_fact_table')}/facts"
     write_facts(read_fact_table(spark, folder), path, mode="overwrite")
     return read_facts(spark, path)
