@@ -2,7 +2,7 @@
 
 from shoplake.__main__ import main
 from shoplake.sources.lake import write_lake
-from tests.fixtures import GOLDEN, lake_rows
+from tests.fixtures import lake_rows
 
 
 def test_load_summary_and_compact(spark, workdir, capsys):
@@ -13,8 +13,8 @@ def test_load_summary_and_compact(spark, workdir, capsys):
     assert main(["load-day", *paths, "--date", "2026-10-08"]) == 1
     assert main(["backfill", *paths, "--start", "2026-10-05", "--as-of", "2026-10-09"]) == 0
     out = capsys.readouterr().out
-    assert "skipped" in out and out.count("loaded") >= 3
+    statuses = [line.split("|")[2].strip() for line in out.splitlines() if line.startswith("|2026-")]
+    assert statuses == ["loaded", "loaded", "loaded", "skipped"]
     assert main(["compact", "--rollup", f"{workdir}/rollup"]) == 0
     assert main(["summary", "--rollup", f"{workdir}/rollup", "--date", "2026-10-05"]) == 0
     assert "52002.50" in capsys.readouterr().out
-    assert len(GOLDEN) == 9
