@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
-from shoplake.operators.rollup import build_rollup
+from shoplake.operators.rollup import build_rollup, compact_rollup
+from shoplake.sources.warehouse import read_rollup, replace_rollup
 from shoplake.streaming.triggers import DEFAULT_TRIGGER, with_trigger
 
 PARTIAL_SCHEMA = T.StructType(
@@ -75,3 +76,38 @@ def summary_input(lake_rows: DataFrame) -> DataFrame:
         "event_date", "category", F.col("user_id").cast("long").alias("user_id"),
         "event_type", F.col("price").try_cast("decimal(28,2)").alias("price"),
     )
+
+
+def compact_partials(spark: SparkSession, store: str, target: str) -> str:
+    """Merge the committed partial rows of ``store`` into one row per key, written to the new folder ``target``.
+
+    ``target/rows`` holds the merged rollup and ``target/through`` the last
+    batch id merged for each stream.  A stream's newest batch may still be
+    committing (its day folders appear one by one), so only the batches before
+    it are merged; batches run one after another, so those are complete.
+    Nothing in ``store`` is changed: readers of the compacted rollup add the
+    partial rows of later batches (see ``read_compacted_rollup``), so batches
+    appended or replayed afterwards are never counted twice.  Both parts come
+    from one listing of the store.  Switch readers to ``target`` once this
+    returns.
+    """
+    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(store)
+    through = partials.groupBy("stream").agg((F.max("batch_id") - 1).alias("through_batch"))
+    covered = partials.join(F.broadcast(through), "stream").where(F.col("batch_id") <= F.col("through_batch"))
+    replace_rollup(compact_rollup(covered.select(*ROLLUP_COLUMNS)), f"{target}/rows")
+    through.write.mode("overwrite").parquet(f"{target}/through")
+    return target
+
+
+def read_compacted_rollup(spark: SparkSession, store: str, target: str) -> DataFrame:
+    """Rollup rows of a compaction plus the partial rows of batches after it, per stream.
+
+    The per-stream table has one row per stream, so it is broadcast.
+    """
+    rows = read_rollup(spark, f"{target}/rows")
+    through = spark.read.schema("stream string, through_batch bigint").parquet(f"{target}/through")
+    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(store)
+    newer = partials.join(F.broadcast(through), "stream", "left").where(
+        F.col("through_batch").isNull() | (F.col("batch_id") > F.col("through_batch"))
+    )
+    return rows.unionByName(newer.select(*ROLLUP_COLUMNS))

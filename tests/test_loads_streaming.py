@@ -214,3 +214,26 @@ def test_new_rollup_stream_does_not_overwrite_an_older_one(spark, workdir):
                                   AVAILABLE_NOW)])
     got = [tuple(r) for r in metrics.daily_summary(read_partial_rollup(spark, store)).collect()]
     assert got == [tuple(r) for r in metrics.daily_summary(build_rollup(facts)).collect()]
+
+
+def test_compacting_a_stream_rollup_counts_no_batch_twice(spark, workdir):
+    from shoplake.streaming.rollup_stream import compact_partials, read_compacted_rollup
+
+    facts = golden_facts(spark)
+    store = f"{workdir}/partials"
+    parts = [facts.where(F.col("event_id").isin(ids)) for ids in (["e01", "e05", "e09"], ["e02", "e03", "e08"],
+                                                                   ["e04", "e06", "e07"])]
+    append_partial_rollup(parts[0], store, 0, "s1")
+    append_partial_rollup(parts[0].limit(0), store, 1, "s1")
+    append_partial_rollup(parts[1], store, 2, "s1")
+    target = compact_partials(spark, store, f"{workdir}/compacted-1")
+    compacted = read_rollup(spark, f"{target}/rows")
+    assert compacted.count() == compacted.select("event_date", "category").distinct().count() > 0
+    assert spark.read.parquet(f"{target}/through").collect()[0].through_batch == 1
+    append_partial_rollup(parts[1], store, 2, "s1")
+    append_partial_rollup(parts[2], store, 0, "s2")
+    want = [tuple(r) for r in metrics.daily_summary(build_rollup(facts)).collect()]
+    assert [tuple(r) for r in metrics.daily_summary(read_partial_rollup(spark, store)).collect()] == want
+    assert [tuple(r) for r in metrics.daily_summary(read_compacted_rollup(spark, store, target)).collect()] == want
+    again = compact_partials(spark, store, f"{workdir}/compacted-2")
+    assert [tuple(r) for r in metrics.daily_summary(read_compacted_rollup(spark, store, again)).collect()] == want
