@@ -5,9 +5,11 @@ Partial rows are written per stream and batch id under
 overwrite.  ``foreachBatch`` is at-least-once: a batch replayed after a failure
 rewrites exactly its own folders, so it is never counted twice.  The stream id
 is derived from the checkpoint location, because batch ids restart at 0 under
-a new checkpoint: a new stream never overwrites an older stream's batches.  Readers merge all partial rows (sketch union, sums), which is
-correct for any split of the facts into batches, and can read while batches
-are being appended: a batch's folders appear when its write commits.
+a new checkpoint: a new stream never overwrites an older stream's batches.
+Readers merge all partial rows (sketch union, sums), which is correct for any
+split of the facts into batches, and can read while batches are being
+appended: a batch's folders appear when its write commits.  Compaction writes
+the committed batches to a separate folder with a per-stream watermark.
 """
 
 from __future__ import annotations
