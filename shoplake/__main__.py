@@ -42,8 +42,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--max-offsets-per-trigger", type=int)
     ingest.add_argument("--min-partitions", type=int, help="split hot topic partitions over more tasks")
 
+    helps = {
+        "load-day": "load one lake day into facts and rollup, then check the counts",
+        "backfill": "load every day from --start to the day before --as-of in one job",
+        "reload": "load the --lookback days before --as-of again (late events)",
+    }
     for name in ("load-day", "backfill", "reload"):
-        job = sub.add_parser(name)
+        job = sub.add_parser(name, help=helps[name])
         job.add_argument("--lake", required=True)
         job.add_argument("--facts", required=True)
         job.add_argument("--rollup", required=True)
