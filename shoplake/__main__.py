@@ -9,6 +9,7 @@ Subcommands:
 * ``reload``: load again the ``--lookback`` days before ``--as-of``.
 * ``summary``: print the day report from a rollup, for all days or ``--date``.
 * ``compact``: merge a rollup's partial rows in place.
+* ``compact-stream``: merge a stream-fed rollup's committed batches into a new folder.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from shoplake.sources.lake import parse_day, read_lake
 from shoplake.sources.topic import read_topic_stream
 from shoplake.sources.warehouse import read_rollup
 from shoplake.streaming.ingest import IngestLayout, run_ingest, wait_all
+from shoplake.streaming.rollup_stream import compact_partials
 from shoplake.streaming.triggers import DEFAULT_TRIGGER
 
 
@@ -69,6 +71,10 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = sub.add_parser("compact", help="merge partial rollup rows in place")
     compact.add_argument("--rollup", required=True)
+
+    compact_stream = sub.add_parser("compact-stream", help="merge a stream's committed partial rollup rows into a new folder")
+    compact_stream.add_argument("--store", required=True)
+    compact_stream.add_argument("--target", required=True, help="new folder for the compacted rollup")
     return p
 
 
@@ -118,6 +124,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "compact":
         compact_rollup_table(spark, args.rollup, f"{run_folder(spark, 'compact')}/staging")
         return 0
+
+    if args.command == "compact-stream":
+        print(compact_partials(spark, args.store, args.target))
+        return 0
     return 2
 
 

@@ -18,3 +18,18 @@ def test_load_summary_and_compact(spark, workdir, capsys):
     assert main(["compact", "--rollup", f"{workdir}/rollup"]) == 0
     assert main(["summary", "--rollup", f"{workdir}/rollup", "--date", "2026-10-05"]) == 0
     assert "52002.50" in capsys.readouterr().out
+
+
+def test_compact_stream(spark, workdir, capsys):
+    from shoplake.streaming.rollup_stream import append_partial_rollup, read_compacted_rollup, read_partial_rollup
+    from shoplake.operators import metrics
+    from tests.fixtures import golden_facts
+
+    facts = golden_facts(spark)
+    store = f"{workdir}/partials"
+    append_partial_rollup(facts.where("event_date = '2026-10-05'"), store, 0, "s")
+    append_partial_rollup(facts.where("event_date <> '2026-10-05'"), store, 1, "s")
+    assert main(["compact-stream", "--store", store, "--target", f"{workdir}/compacted"]) == 0
+    assert capsys.readouterr().out.strip() == f"{workdir}/compacted"
+    got = metrics.daily_summary(read_compacted_rollup(spark, store, f"{workdir}/compacted")).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in metrics.daily_summary(read_partial_rollup(spark, store)).collect()]
