@@ -7,15 +7,13 @@ session the library owns (the command line) display times in UTC as well.
 
 Jobs that stage intermediate tables (a fresh lake, a fact table, a rollup store,
 a snapshot) place them under the cluster's shared checkpoint folder, named by
-the ``spark.checkpoint.dir`` setting.  A local session without that setting gets
-a private temporary folder; a cluster session without it is refused, since a
+the ``spark.checkpoint.dir`` setting.  A local session without that setting uses
+the warehouse folder; a cluster session without it is refused, since a
 machine-local folder would not be visible to every executor.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -30,33 +28,18 @@ def use_utc(spark: SparkSession) -> None:
 
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for staged tables and stream checkpoints."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    try:
-        context = spark.sparkContext
-    except Exception:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach") from None
-    root = context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = context.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
-    root = tempfile.mkdtemp(prefix="shoplake-")
-    context.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder for one run of job ``name`` under the shared root."""
+    """Path of a new folder for one run of job ``name`` under the shared root; Spark's writers create it."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    path = f"{shared_root(spark)}/shoplake-runs/{name}-{stamp}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
-    return path
+    return f"{shared_root(spark)}/shoplake-runs/{name}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
 def now_seconds() -> datetime:

@@ -59,15 +59,15 @@ def test_shared_root_refuses_a_cluster_without_a_shared_folder():
         session.shared_root(_Session({}, _Context("spark://cluster:7077")))
 
 
-def test_shared_root_makes_a_private_folder_for_local_sessions():
+def test_shared_root_of_a_local_session_is_the_warehouse_folder():
     context = _Context("local[2]")
-    root = session.shared_root(_Session({}, context))
-    assert os.path.isdir(root) and context.checkpoint == root
+    assert session.shared_root(_Session({"spark.sql.warehouse.dir": "/shop/warehouse/"}, context)) == "/shop/warehouse"
+    assert context.checkpoint is None
 
 
-def test_run_folders_are_new_each_time(spark):
+def test_run_folders_are_new_and_made_by_the_writers(spark):
     a, b = session.run_folder(spark, "job"), session.run_folder(spark, "job")
-    assert a != b and os.path.isdir(a) and os.path.isdir(b)
+    assert a != b and not os.path.exists(a) and not os.path.exists(b)
 
 
 def test_spread_only_for_small_batch_inputs(spark, workdir):
