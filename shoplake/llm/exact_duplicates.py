@@ -3,9 +3,11 @@
 White space is normalised, then Spark samples splitters, range-partitions the
 texts and sorts each partition, spilling to disk where needed. Equal texts come
 to lie side by side, so comparing each text in full with the one before it
-finds them all. The doc_id takes part in the order: a text with very many
-copies is split over partitions like any other rows, and the runs that touch a
-partition's ends are then joined by comparing their texts.
+finds them all. Texts are ordered by their first characters, then by a hash, so
+the splitters stay short however long the texts are. The doc_id takes part in
+the order: a text with very many copies is split over partitions like any other
+rows, and the runs that touch a partition's ends are then joined by comparing
+their texts.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.storage import read_table, stored
 
+LEADING_CHARACTERS = 32
+
 RUN_SCHEMA = pa.schema({
     "doc_id": pa.int64(), "keep_id": pa.int64(), "group_size": pa.int64(), "first": pa.bool_(),
     "text_sha256": pa.string(), "edge": pa.int64(), "edge_text": pa.string(),
@@ -55,7 +59,7 @@ class Run:
 
 
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """RUN_SCHEMA rows of a partition of (doc_id, text) sorted by text and doc_id."""
+    """RUN_SCHEMA rows of a partition of (doc_id, text) in which equal texts are neighbours, by doc_id."""
     partition = TaskContext.get().partitionId()
     run, at_start = None, True
     for batch in batches:
@@ -86,9 +90,10 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     A null doc_id comes last. text_sha256 is that of the normalised text. An
     empty table gives an empty result, and other columns are not looked at.
     """
-    order = [F.col("text"), F.col("doc_id").asc_nulls_last()]
+    leading = [F.substring("text", 1, LEADING_CHARACTERS), F.xxhash64("text")]
+    by_id = F.col("doc_id").asc_nulls_last()
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), normalised(F.col(text_column)).alias("text"))
-    runs = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare_neighbours, RUN_COLUMNS)
+    runs = texts.repartitionByRange(*leading, by_id).sortWithinPartitions(*leading, "text", by_id).mapInArrow(compare_neighbours, RUN_COLUMNS)
     runs = stored(runs, "text_runs")
 
     edges = runs.where("edge_text IS NOT NULL").select("edge", "edge_text", "keep_id", "group_size")
