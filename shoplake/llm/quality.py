@@ -26,6 +26,7 @@ ROWS_PER_CLASS = 4000
 """The model is fitted on at most about this many labelled documents of each class."""
 THRESHOLD = 0.3
 WORD_FEATURES, LEVELS, FACTORS = 1 << 15, 16, 8
+SCORED_AT_ONCE = 500
 EPOCHS, BATCH, RATE = 6, 64, 0.1
 
 
@@ -106,7 +107,9 @@ class FactorisationMachine:
 
     def scores(self, x: Features) -> np.ndarray:
         """The probability of label 1 for each row."""
-        return 1 / (1 + np.exp(-np.clip(self.parts(x)[0], -30, 30))) if len(x.start) else np.zeros(0)
+        parts = np.array_split(np.arange(len(x.start)), len(x.start) // SCORED_AT_ONCE + 1)
+        raw = np.concatenate([self.parts(x.rows(part))[0] if len(part) else np.zeros(0) for part in parts])
+        return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
     def fit(self, x: Features, labels: np.ndarray) -> None:
         """Minimise the logistic loss, each class weighing the same, by adaptive gradient steps."""

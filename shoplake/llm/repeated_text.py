@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.hashing import BYTE_CODES, POWERS, U64, mix, text_bytes
+from shoplake.llm.hashing import BYTE_CODES, POWERS, U64, mix, ranges, text_bytes
 from shoplake.llm.storage import read_table
 
 LENGTH = 50
@@ -43,12 +43,6 @@ SAMPLED_DOCUMENTS = 2000
 WINDOWS_AT_ONCE = 200_000
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The whole numbers from each start on, as many as its length says, one range after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
-
-
 class Segments:
     """Runs of neighbouring 50-byte strings with one anchor, over all documents of a block.
 
