@@ -200,13 +200,14 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     A text of fewer than five words counts as one shingle. A null or empty text
     has none, is linked with nothing and stays. component_id is the smallest
     doc_id of the group, and only that document is kept. Rows that repeat a
-    doc_id are grouped like any others. An empty table gives an empty result,
-    and other columns of the input are not looked at.
+    doc_id are grouped like any others. A row without a doc_id has no group and
+    stays. An empty table gives an empty result, and other columns of the input
+    are not looked at.
     """
     documents = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     signed = stored(signatures(documents), "signatures")
     same_set = ["set_high", "set_low", "n_shingles"]
-    classes = signed.where("n_shingles > 0").groupBy(same_set).agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(same_set).agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     classes = stored(classes.select(*same_set, "first.*"), "shingle_classes")
 
     bands = classes.select("doc_id", F.explode("bands").alias("key"))
@@ -224,9 +225,15 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     found = classes.select(*same_set, "doc_id").join(components, "doc_id", "left")
     found = found.select(*same_set, F.coalesce("component", "doc_id").alias("component"))
-    component = F.coalesce("component", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return signed.drop("bands").join(found, same_set, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One document of each group, with all its columns; all rows that share a doc_id go together."""
+    dropped = near_duplicates(documents, id_column, text_column).where("NOT kept").select(F.col("doc_id").alias("__dropped")).distinct()
+    return documents.join(dropped, F.col(id_column).cast("long") == F.col("__dropped"), "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
