@@ -25,52 +25,24 @@ def shifted_within_day(event_ts: Column, event_date: Column, shift: Column) -> C
     return F.timestamp_seconds(start + offset)
 
 
-def spread_partitions(df: DataFrame, multiplier: int) -> int | None:
-    """How many partitions to spread ``df`` over before multiplying its rows, if any.
-
-    When the input already has at least as many partitions as the cluster runs
-    tasks at once, its own splits give enough parallelism and no shuffle is
-    needed.  Otherwise the rows are spread over up to ``multiplier`` times as
-    many partitions (at most one round of the cluster's task slots).
-    """
-    if df.isStreaming:
-        return None
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the input's splits.
-        return None
-    if current >= slots:
-        return None
-    return max(1, min(slots, current * multiplier))
-
-
 def amplify(events: DataFrame, multiplier: int = 10, user_step: int = 1000, seed: int = 0,
-            row_id: Column | None = None, spread: bool = True) -> DataFrame:
+            row_id: Column | None = None) -> DataFrame:
     """The original rows plus ``multiplier - 1`` shifted copies of each.
 
     ``user_id`` is widened to bigint before the shift.  ``row_id`` must tell
     apart the rows of one event day within this call (repeated rows included);
     by default it is Spark's per-partition row number taken right at the scan,
-    which is stable when a task is retried.  With ``spread``, an input with few
-    partitions is range-partitioned on (event_date, row number) before the
-    copies are made, so the multiplied work runs in parallel while each task
-    keeps a contiguous run of days (few output files per day); the row number
-    is unique, so even a day holding most rows is split evenly.  A multiplier
-    of 1 or less returns the input rows.
+    which is stable when a task is retried.  The copies are made where the rows
+    are, so callers that need more tasks, or an order, arrange the rows before:
+    that moves a tenth of the data.  A multiplier of 1 or less returns the input
+    rows.
     """
     columns = events.columns
     widened = events.withColumn("user_id", F.col("user_id").cast("long"))
     if multiplier <= 1:
         return widened.select(*columns)
     rid = row_id if row_id is not None else F.monotonically_increasing_id()
-    tagged = widened.withColumn("_row", rid)
-    if spread:
-        n = spread_partitions(events, multiplier)
-        if n is not None and n > 1:
-            tagged = tagged.repartitionByRange(n, "event_date", "_row")
-    copies = tagged.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(multiplier - 1))))
+    copies = widened.withColumn("_row", rid).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(multiplier - 1))))
     key = F.concat_ws(
         "|", F.lit(str(seed)), F.col("event_date").cast("string"),
         F.col("_row").cast("string"), F.col("_copy").cast("string"),

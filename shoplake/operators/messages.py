@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from shoplake.functions.columns import utc_day_of
 from shoplake.functions.schemas import EVENT_JSON_SCHEMA, LAKE_COLUMNS
@@ -18,32 +19,36 @@ from shoplake.functions.schemas import EVENT_JSON_SCHEMA, LAKE_COLUMNS
 PAYLOAD_FIELDS = ["event_id", "user_id", "product_id", "category", "price", "event_type"]
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parsed_payload(value: str | Column = "value") -> Column:
-    """The payload parsed against the event schema (a struct, fields NULL when absent)."""
+    """The payload parsed against the event schema (a struct, fields NULL when absent); NULL unless it is one JSON object.
+
+    Spark's parser stops after the first value of a text.  The payload is
+    therefore parsed as the only element of a list with another entry after it:
+    text left over or missing breaks the list, the entry or their number.
+    """
     col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(col.cast("string"), EVENT_JSON_SCHEMA)
+    text = F.concat(F.lit('{"payload":['), col.cast("string"), F.lit('],"end":[]}'))
+    lists = F.from_json(text, MapType(StringType(), ArrayType(EVENT_JSON_SCHEMA)), STRICT_JSON)
+    alone = lambda x: (F.size(x) == 2) & (F.size(x["end"]) == 0) & (F.size(x["payload"]) == 1)
+    # A lambda over a list of one names the parsed text, so that it is parsed once.
+    return F.transform(F.array(lists), lambda x: F.when(alone(x), x["payload"][0]))[0]
 
 
-# ISO-8601 texts without a zone: date and time with seconds, without seconds,
-# and a bare date.  All of them mean UTC.
-_ZONELESS_SECONDS = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?$"
-_ZONELESS_MINUTES = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}$"
-_DATE_ONLY = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_ISO_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?"
+_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_time(text: Column) -> Column:
-    """ISO-8601 text to a timestamp; NULL when the text does not parse.
+    """ISO-8601 text to a timestamp; NULL unless the whole text is a date and a time in seconds.
 
-    A zone suffix (Z or +HH:MM) is honoured; text without one is read as UTC
-    whatever the session time zone.
+    A fraction and a zone (Z or +HH:MM) may follow; text without a zone is read
+    as UTC whatever the session time zone.
     """
-    utc_text = (
-        F.when(text.rlike(_ZONELESS_SECONDS), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_ZONELESS_MINUTES), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
-        .otherwise(text)
-    )
-    return F.try_to_timestamp(utc_text)
+    zoned = F.when(text.rlike(_ISO_TIME + _ZONE), text).when(text.rlike(_ISO_TIME + r"\z"), F.concat(text, F.lit("Z")))
+    return F.try_to_timestamp(zoned)
 
 
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -117,10 +122,11 @@ def event_time_text(ts: Column) -> Column:
     )
 
 
-def encode_events(events: DataFrame) -> DataFrame:
+def encode_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Topic messages for events: key = user id as decimal text, value = JSON payload.
 
     NULL fields are written as JSON null, so a decoder sees every field.
+    ``keep`` names event columns carried along.
     """
     payload = F.struct(
         *[F.col(name) for name in PAYLOAD_FIELDS],
@@ -129,6 +135,7 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(
         F.col("user_id").cast("string").cast("binary").alias("key"),
         F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
+        *keep,
     )
 
 

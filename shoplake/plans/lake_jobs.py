@@ -30,7 +30,10 @@ def rebuild_lake_from_topic(records: DataFrame, lake_root: str, checkpoint: str)
     """Rebuild the lake from the whole topic in one bounded run of the ingest sink.
 
     ``records`` is a record stream (the topic from its earliest offset);
-    ``lake_root`` and ``checkpoint`` are new folders.  The run processes every
+    ``lake_root`` and ``checkpoint`` are new folders, and readers move to the new
+    lake when it is done: until then the old one stays whole, with any rows that
+    the topic no longer holds.  A folder that another checkpoint has fed is
+    refused with CheckpointLost.  The run processes every
     record available when it starts, in one available-now pass, and stops.
     Writing through the file sink matters: the lake's ``_spark_metadata`` log
     then lists the rebuilt files, so they stay visible once the ongoing stream

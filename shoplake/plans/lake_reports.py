@@ -18,8 +18,8 @@ from shoplake.operators.amplify import amplify
 from shoplake.operators.facts import to_facts
 from shoplake.operators.messages import as_records, decode_messages, encode_events
 from shoplake.operators.rollup import build_rollup
-from shoplake.sources.lake import read_lake_day, register_lake, write_lake
-from shoplake.sources.topic import pending_messages
+from shoplake.sources.lake import parse_day, read_lake_day, register_lake, write_lake
+from shoplake.sources.topic import pending_messages, source_record
 from shoplake.sources.tables import LAKE, read_fact_table, read_lake_table, table_path
 
 
@@ -133,9 +133,10 @@ def run_lake_scan(spark: SparkSession, folder: str) -> DataFrame:
 LAKE_DAY = "2026-09-15"
 
 
-def run_lake_day_scan(spark: SparkSession, folder: str) -> DataFrame:
+def run_lake_day_scan(spark: SparkSession, folder: str, day: str = LAKE_DAY) -> DataFrame:
     """One validated day of the lake, read from its folder only."""
-    return read_lake_day(spark, _staged_lake(spark, folder, "lake_day_scan"), LAKE_DAY)
+    parse_day(day)
+    return read_lake_day(spark, _staged_lake(spark, folder, "lake_day_scan"), day)
 
 
 def run_publish_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,9 +146,9 @@ def run_publish_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_publish_retry(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages for the lake's timed rows, each distinct message once, as a retry-safe publish sends them."""
-    lake = _lake(spark, folder).where(F.col("event_ts").isNotNull())
-    return pending_messages(encode_events(lake))
+    """Messages for the lake's timed rows, one for each topic record they came from, as a retry-safe publish sends them."""
+    lake = _lake(spark, folder).where(F.col("event_ts").isNotNull()).withColumn("source", source_record())
+    return pending_messages(encode_events(lake, keep=("source",)))
 
 
 def run_message_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from shoplake.operators.facts import to_facts
 from shoplake.operators.quality import PRICE_LIMIT, stale_fact_days
 from shoplake.operators.rollup import build_rollup
 from shoplake.sources.lake import parse_day
-from shoplake.sources.warehouse import read_facts, read_rollup, write_facts, write_rollup
+from shoplake.sources.warehouse import in_fact_ranges, read_facts, read_rollup, write_facts, write_rollup
 
 
 class LoadRefused(Exception):
@@ -90,8 +90,13 @@ def loaded_counts(spark: SparkSession, facts_path: str, rollup_path: str, days:
 
 def amplified_facts(lake_days: DataFrame, multiplier: int, user_step: int, loaded_at: datetime,
                     seed: int = 0) -> DataFrame:
-    """Fact rows for lake rows: amplification, then the typed fact projection."""
-    return to_facts(amplify(lake_days, multiplier, user_step, seed), loaded_at)
+    """Fact rows for lake rows: amplification, then the typed fact projection.
+
+    The lake rows are brought into the fact table's ranges before the copies are
+    made, so the shuffle moves each event once whatever the multiplier.
+    """
+    numbered = in_fact_ranges(lake_days.withColumn("_source_row", F.monotonically_increasing_id()))
+    return to_facts(amplify(numbered, multiplier, user_step, seed, row_id=F.col("_source_row")), loaded_at)
 
 
 @dataclass
@@ -128,7 +133,7 @@ def load_days(lake: DataFrame, facts_path: str, rollup_path: str, days: list[dat
         return LoadOutcome([], skipped, refused, loaded_at)
 
     facts = amplified_facts(source.where(F.col("event_date").isin(good)), multiplier, user_step, loaded_at, seed)
-    write_facts(facts, facts_path, mode="overwrite")
+    write_facts(facts, facts_path, mode="overwrite", in_ranges=True)
 
     written = read_facts(spark, facts_path).where(F.col("event_date").isin(good))
     write_rollup(build_rollup(written), rollup_path, mode="overwrite")

@@ -9,7 +9,7 @@ decoding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,19 +66,19 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Write (key, value) messages to the topic.
+    """Write messages (key, value and, if there, headers) to the topic.
 
     Every write waits for all in-sync replicas and runs the producer in
     idempotent mode, so a producer retry never stores a message twice.  A retried
-    Spark task re-sends its whole partition; downstream readers that must not see
-    such repeats count records by (partition, offset) and event id, see the
-    duplicate audits.
+    Spark task re-sends its whole partition; ``publish_once`` rules that out.
     """
+    columns = [c for c in ("key", "value", "headers") if c in messages.columns]
     (
-        messages.select("key", "value")
+        messages.select(*columns)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
+        .option("includeHeaders", "true")
         .option("kafka.acks", "all")
         .option("kafka.enable.idempotence", "true")
         .option("kafka.max.in.flight.requests.per.connection", "5")
@@ -87,42 +87,52 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     )
 
 
-def _message_identity(messages: DataFrame) -> DataFrame:
-    # NULL-free columns identifying a message, so one shuffle serves both the
-    # de-duplication and the match against published records (unkeyed messages
-    # have a NULL key).
-    empty = F.lit(b"")
-    return messages.select(
-        F.col("key").isNull().alias("_key_null"), F.coalesce("key", empty).alias("_key"),
-        F.col("value").isNull().alias("_value_null"), F.coalesce("value", empty).alias("_value"),
-    )
+SOURCE_HEADER = "source-record"
 
 
-_IDENTITY = ["_key_null", "_key", "_value_null", "_value"]
+def source_record(partition: str = "kafka_partition", offset: str = "kafka_offset") -> Column:
+    """Names the record that an event came from: the identity of its message when it is published again."""
+    return F.concat_ws("-", partition, offset)
 
 
-def pending_messages(messages: DataFrame, on_topic: DataFrame | None = None) -> DataFrame:
-    """Messages still to publish: each distinct (key, value) once, minus those already on the topic.
+def pending_messages(messages: DataFrame, published: DataFrame | None = None) -> DataFrame:
+    """Messages (key, value, source) still to publish, each source record once, with the source as a header.
 
-    Identical messages (repeated events encode to the same bytes) are kept
-    once, so a re-run of a publishing job after a failed task or job never
-    stores a message twice; ``on_topic`` holds records already published (for
-    example a bounded read of the topic).  De-duplication combines within each
-    task first, so a message repeated very often costs one row per task.
+    Events of different records stay apart even if their payloads are equal.
+    ``published`` holds the sources already on the topic.  Only the short source
+    names are compared.
     """
-    distinct = _message_identity(messages).dropDuplicates(_IDENTITY)
-    if on_topic is not None:
-        seen = _message_identity(on_topic).dropDuplicates(_IDENTITY)
-        distinct = distinct.join(seen, _IDENTITY, "left_anti")
-    return distinct.select(
-        F.when(~F.col("_key_null"), F.col("_key")).alias("key"),
-        F.when(~F.col("_value_null"), F.col("_value")).alias("value"),
-    )
+    if published is not None:
+        messages = messages.join(published.select("source"), "source", "left_anti")
+    header = F.struct(F.lit(SOURCE_HEADER).alias("key"), F.col("source").cast("binary").alias("value"))
+    return messages.dropDuplicates(["source"]).select("key", "value", F.array(header).alias("headers"))
+
+
+def published_sources(records: DataFrame) -> DataFrame:
+    """The source records named in the headers of topic records."""
+    named = F.filter("headers", lambda h: h["key"] == SOURCE_HEADER)
+    return records.where(F.size(named) > 0).select(named[0]["value"].cast("string").alias("source"))
+
+
+def require_single_attempts(spark: SparkSession) -> None:
+    """Raise if Spark may run a task twice, since each run sends the task's messages."""
+    conf = spark.sparkContext.getConf()
+    if conf.get("spark.task.maxFailures", "4") != "1" or conf.get("spark.speculation", "false") == "true":
+        raise RuntimeError("publishing once needs spark.task.maxFailures=1 and spark.speculation=false; run the job again after a failure")
 
 
-def publish_once(messages: DataFrame, bootstrap_servers: str, topic: str,
-                 min_partitions: int | None = None) -> None:
-    """Publish the messages not yet on the topic, each once, with an idempotent producer."""
+def publish_once(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish the messages (key, value, source) not yet on the topic, each once.
+
+    A failed job is simply run again: it sends what is missing.
+    """
     spark = messages.sparkSession
-    published = read_topic(spark, bootstrap_servers, topic, min_partitions)
-    publish(pending_messages(messages, published), bootstrap_servers, topic)
+    require_single_attempts(spark)
+    records = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("includeHeaders", "true")
+        .load()
+    )
+    publish(pending_messages(messages, published_sources(records)), bootstrap_servers, topic)

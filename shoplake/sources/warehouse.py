@@ -2,14 +2,15 @@
 
 Days are replaced with dynamic partition overwrite: a write replaces exactly
 the day folders present in the new rows and leaves every other day as it was;
-empty input replaces nothing.  Fact rows are sorted within each file by day,
-event type and user, which keeps Parquet row-group statistics selective for
-filters on those columns.
+empty input replaces nothing.  Facts are written in ranges of day, event type
+and user: a day's files do not overlap in them, which keeps Parquet statistics
+selective, and their number follows the data and not the input's splits.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.functions.schemas import FACT_COLUMNS, FACT_SCHEMA, ROLLUP_COLUMNS, ROLLUP_SCHEMA
 
@@ -23,9 +24,18 @@ def _day_writer(df: DataFrame, mode: str):
     return w
 
 
-def write_facts(facts: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write facts; with mode "overwrite" only the days present in ``facts`` are replaced."""
-    ordered = facts.select(*FACT_COLUMNS).sortWithinPartitions(*FACT_SORT)
+def in_fact_ranges(rows: DataFrame) -> DataFrame:
+    """Rows in ranges of day, event type and user; a hash of the row splits a user or a day too large for one task."""
+    return rows.repartitionByRange(*FACT_SORT, F.xxhash64(*rows.columns))
+
+
+def write_facts(facts: DataFrame, path: str, mode: str = "overwrite", in_ranges: bool = False) -> None:
+    """Write facts; with mode "overwrite" only the days present in ``facts`` are replaced.
+
+    ``in_ranges`` says that the rows come from ``in_fact_ranges`` already.
+    """
+    facts = facts.select(*FACT_COLUMNS)
+    ordered = (facts if in_ranges else in_fact_ranges(facts)).sortWithinPartitions(*FACT_SORT)
     _day_writer(ordered, mode).parquet(path)
 
 
@@ -40,9 +50,8 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _rollup_by_day(rollup: DataFrame) -> DataFrame:
-    # Rollup rows are aggregates (a day holds one row per category and batch), so
-    # gathering a day into one task is cheap and gives one file per day.
-    return rollup.select(*ROLLUP_COLUMNS).repartition("event_date").sortWithinPartitions("event_date", "category")
+    # Gathers each day into few files, and splits a day with very many categories.
+    return rollup.select(*ROLLUP_COLUMNS).hint("rebalance", F.col("event_date")).sortWithinPartitions("event_date", "category")
 
 
 def write_rollup(rollup: DataFrame, path: str, mode: str = "overwrite") -> None:

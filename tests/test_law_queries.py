@@ -89,12 +89,7 @@ def test_load_day_writes_ten_copies_per_row(spark):
     assert rows.select("loaded_at").distinct().count() == 1
 
 
-def test_publish_retry_sends_each_message_once(spark):
+def test_publish_retry_sends_each_source_record_once(spark):
     folder = data_dir(ODD)
-    out = lr.run_publish_retry(spark, folder)
-    all_msgs = lr.run_publish_events(spark, folder)
-    assert out.count() == all_msgs.distinct().count() < all_msgs.count()
-    from shoplake.sources.topic import pending_messages
-
-    again = pending_messages(all_msgs, on_topic=out.limit(10))
-    assert again.count() == out.count() - 10
+    sources = duck(folder, "SELECT count(DISTINCT (kafka_partition, kafka_offset)) FROM lake_events WHERE event_ts IS NOT NULL")[0][0]
+    assert lr.run_publish_retry(spark, folder).count() == sources

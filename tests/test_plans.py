@@ -2,13 +2,17 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import metrics
+from shoplake.operators.amplify import amplify
 from shoplake.operators.rollup import build_rollup
+from shoplake.plans.lake_reports import run_lake_day_scan
 from shoplake.plans.loads import amplified_facts
 from shoplake.sources.lake import read_lake_day, write_lake
 from shoplake.sources.warehouse import read_facts, write_facts
+from tests.conftest import data_dir
 from tests.fixtures import golden_facts, lake_rows
 
 LOADED = dt.datetime(2026, 10, 8, tzinfo=dt.timezone.utc)
@@ -18,31 +22,38 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_day_load_of_a_well_split_day_does_not_shuffle(spark, workdir):
-    root = f"{workdir}/lake"
-    slots = spark.sparkContext.defaultParallelism
-    write_lake(lake_rows(spark), root)
-    lake_rows(spark).where(F.col("event_date") == dt.date(2026, 10, 5)).repartition(slots * 2).write.mode(
-        "append").partitionBy("event_date").parquet(root)
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
-    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+def test_day_load_shuffles_each_event_once_before_the_copies(spark):
+    text = plan_text(amplified_facts(lake_rows(spark), 10, 1000, LOADED))
+    assert text.count("Exchange") == 1
+    assert text.index("Generate explode(") < text.index("rangepartitioning(event_date") < text.index("monotonically_increasing_id")
+
+
+def test_lake_day_is_read_from_its_folder(spark, workdir):
+    write_lake(lake_rows(spark), f"{workdir}/lake")
+    assert "PartitionFilters: [isnotnull(event_date" in plan_text(read_lake_day(spark, f"{workdir}/lake", "2026-10-05"))
+
+
+def started_jobs(spark, work) -> int:
+    """How many Spark jobs a piece of work starts."""
+    spark.sparkContext.setJobGroup("counted", "counted")
     try:
-        day = read_lake_day(spark, root, "2026-10-05")
-        assert day.rdd.getNumPartitions() >= slots
-        facts = amplified_facts(day, 10, 1000, LOADED).sortWithinPartitions("event_date", "event_type", "user_id")
-        assert "Exchange" not in plan_text(facts)
-        assert "PartitionFilters: [isnotnull(event_date" in plan_text(day)
+        work()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted"))
     finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_amplify_starts_no_job_while_it_is_built(spark):
+    lake = lake_rows(spark)
+    assert started_jobs(spark, lambda: amplify(lake, 10)) == 0
+
 
+def test_an_invalid_day_is_refused_before_any_job(spark):
+    def scan():
+        with pytest.raises(ValueError):
+            run_lake_day_scan(spark, data_dir("sf0.001"), "2026-02-30")
 
-def test_small_day_is_spread_by_range_before_amplifying(spark):
-    facts = amplified_facts(lake_rows(spark).coalesce(1), 10, 1000, LOADED)
-    text = plan_text(facts)
-    assert "rangepartitioning(event_date" in text
-    assert text.index("monotonically_increasing_id") > text.index("rangepartitioning")
+    assert started_jobs(spark, scan) == 0
 
 
 def test_metrics_read_only_needed_fact_columns(spark, workdir):

@@ -1,4 +1,4 @@
-"""Small helpers: day validation, working folders, partition spreading, load reports."""
+"""Small helpers: day validation, working folders, load reports."""
 
 import datetime as dt
 import os
@@ -6,11 +6,8 @@ import os
 import pytest
 
 from shoplake.functions import session
-from shoplake.functions.schemas import MESSAGE_SCHEMA
-from shoplake.operators.amplify import spread_partitions
 from shoplake.plans.loads import LoadCheck, LoadOutcome, load_checks_frame, outcome_frame
 from shoplake.sources.lake import parse_day
-from tests.fixtures import lake_rows
 
 
 @pytest.mark.parametrize("text", ["2026-9-15", "2026-13-01", "2026-02-30", "15/09/2026", "", None, "2026-09-15 "])
@@ -70,14 +67,6 @@ def test_run_folders_are_new_and_made_by_the_writers(spark):
     assert a != b and not os.path.exists(a) and not os.path.exists(b)
 
 
-def test_spread_only_for_small_batch_inputs(spark, workdir):
-    slots = spark.sparkContext.defaultParallelism
-    assert spread_partitions(lake_rows(spark).coalesce(1), 10) == min(slots, 10)
-    assert spread_partitions(lake_rows(spark).repartition(slots), 10) is None
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(workdir)
-    assert spread_partitions(stream, 10) is None
-
-
 def test_load_reports(spark):
     checks = [LoadCheck(dt.date(2026, 9, 2), 20, 20, 20), LoadCheck(dt.date(2026, 9, 3), 10, 10, 9)]
     outcome = LoadOutcome(checks, [dt.date(2026, 9, 1)], {dt.date(2026, 9, 4): "3 unloadable rows"},
