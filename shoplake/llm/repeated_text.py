@@ -36,11 +36,15 @@ LENGTH = 50
 ANCHOR = 20
 STARTS = LENGTH - ANCHOR + 1
 """Places in a string of LENGTH bytes where its anchor can begin."""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 64 << 20
 SLICE_BYTES = 1 << 19
 SAMPLED_DOCUMENTS = 2000
-WINDOWS_AT_ONCE = 200_000
+STRINGS_AT_ONCE = 200_000
+
+
+KNOWN = np.uint32(1)
+"""Lowest bit of an anchor's code: set on the way back, and before once two documents of a block hold it."""
 
 
 class Segments:
@@ -53,7 +57,7 @@ class Segments:
 
     def __init__(self, texts: pa.Array) -> None:
         self.data, self.offsets = text_bytes(texts)
-        parts = [self.slice(a, b) for a, b in self.slices()]
+        parts = [self.between(a, b) for a, b in self.slices()]
         joined = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 3 + [np.zeros(0, U64)]
         self.start, self.count, self.place, self.anchor = joined
         self.text = np.searchsorted(self.offsets, self.start, "right") - 1
@@ -63,7 +67,7 @@ class Segments:
         for a in range(0, len(self.data) - LENGTH + 1, SLICE_BYTES):
             yield a, min(a + SLICE_BYTES, len(self.data) - LENGTH + 1)
 
-    def slice(self, a: int, b: int) -> tuple[np.ndarray, ...]:
+    def between(self, a: int, b: int) -> tuple[np.ndarray, ...]:
         data = self.data[a : b + LENGTH - 1]
         n = len(data) - ANCHOR + 1
         up, down = POWERS.upto(len(data) + 1)
@@ -96,13 +100,21 @@ class Segments:
     def bytes_of(self, chosen: np.ndarray) -> pa.Array:
         """The text of the chosen segments, from the first byte of their first string to the last of their last."""
         lengths = self.count[chosen] + LENGTH - 1
-        offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
-        data = self.data[ranges(self.start[chosen], lengths)]
-        return pa.Array.from_buffers(pa.large_binary(), len(chosen), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        return binary_array(self.data[ranges(self.start[chosen], lengths)], np.append(0, np.cumsum(lengths)))
+
+    def leading(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The first seven bytes of the chosen segments' anchors as a number that sorts like them."""
+        place = self.place[chosen]
+        return sum(self.data[place + i].astype(np.int64) << (48 - 8 * i) for i in range(7)) if len(place) else place
+
+    def hash_places(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket of each anchor in the range of hashes, and a 32-bit code for it there.
 
-    def leading(self) -> np.ndarray:
-        """The first seven bytes of each anchor as a number that sorts like them."""
-        return (self.data[self.place[:, None] + np.arange(7)].astype(np.int64) << np.arange(48, -1, -8)).sum(axis=1)
+        The anchors of a bucket are bounded, so two of them rarely share a code;
+        where they do, some text is compared for nothing.
+        """
+        bucket = ((self.anchor >> U64(40)) * U64(buckets) >> U64(24)).astype(np.int64)
+        return bucket, self.anchor.astype(np.uint32) | KNOWN
 
 
 def in_order(block: pa.Table) -> pa.Table:
@@ -125,43 +137,49 @@ def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.append(starts, len(keys))
 
 
-KNOWN = U64(1)
-"""Lowest bit of an anchor on its way: set once two documents are known to hold it."""
-
-
 def offer_anchors(buckets: int):
-    """From a block, its distinct anchors for each bucket of the hash range."""
+    """From a block, the codes of its distinct anchors for each bucket of the hash range."""
 
     def offer(block: pa.Table) -> pa.Table:
         found = Segments(texts_of(in_order(block)))
-        order = np.argsort(found.anchor | KNOWN, kind="stable")
-        anchors, runs = grouped((found.anchor | KNOWN)[order])
+        bucket, code = found.hash_places(buckets)
+        keys = bucket << 32 | code
+        order = np.argsort(keys, kind="stable")
+        keys, runs = grouped(keys[order])
         text = found.text[order]
         single = text[runs[:-1]] == text[runs[1:] - 1]
-        bucket, offsets = grouped(((anchors >> U64(40)) * U64(buckets) >> U64(24)).astype(np.int64))
-        anchors = anchors ^ single.astype(U64)
+        bucket, offsets = grouped(keys >> 32)
+        codes = keys.astype(np.uint32) ^ single.astype(np.uint32)
         return pa.table({"bucket": bucket, "block": np.full(len(bucket), block["block"][0].as_py()),
-                         "anchors": lists(anchors.view(np.int64), offsets)})
+                         "codes": lists(codes.view(np.int32), offsets)})
 
     return offer
 
 
 def repeated_anchors(bucket: pa.Table) -> pa.Table:
-    """From a bucket of anchors, those of each block that occur in two documents or more."""
-    rows = [row.values.to_numpy().view(U64) for row in bucket["anchors"]]
-    anchors = np.sort(np.concatenate(rows))
-    values, runs = grouped(anchors | KNOWN)
-    repeated = values[(np.diff(runs) > 1) | (anchors[runs[:-1]] & KNOWN == KNOWN)]
-    kept = [(row | KNOWN)[np.isin(row | KNOWN, repeated)] for row in rows]
+    """From a bucket of codes, those of each block whose anchors occur in two documents or more."""
+    rows = [row.values.to_numpy().view(np.uint32) for row in bucket["codes"]]
+    codes = np.sort(np.concatenate(rows))
+    known = codes[codes & KNOWN == KNOWN]
+    codes, runs = grouped(np.sort(codes | KNOWN))
+    repeated = np.union1d(codes[np.diff(runs) > 1], known)
+    kept = [(row | KNOWN)[contained(row | KNOWN, repeated)] for row in rows]
     offsets = np.cumsum([0, *map(len, kept)])
-    return pa.table({"block": bucket["block"], "anchors": lists(np.concatenate(kept).view(np.int64), offsets)})
+    return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "codes": lists(np.concatenate(kept).view(np.int32), offsets)})
+
+
+def contained(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted array."""
+    if not len(among):
+        return np.zeros(len(values), bool)
+    return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
 
 SEGMENT_COLUMNS = """bucket long, block long, anchor array<long>, doc_id array<long>, text array<int>, start array<int>,
-    count array<int>, bytes array<binary>"""
+    count array<int>, bytes binary"""
 
 
-def send_segments(splitters: np.ndarray):
+def send_segments(buckets: int, splitters: np.ndarray):
     """From a block and its repeated anchors, the segments to compare for each range of leading bytes.
 
     Of equal segments only the one with the smallest doc_id needs comparing; the
@@ -171,9 +189,11 @@ def send_segments(splitters: np.ndarray):
     def send(block: pa.Table, replies: pa.Table) -> pa.Table:
         block = in_order(block)
         found = Segments(texts_of(block))
-        repeated = np.concatenate([np.zeros(0, U64), *(row.values.to_numpy().view(U64) for row in replies["anchors"])])
-        chosen = np.flatnonzero(np.isin(found.anchor | KNOWN, repeated))
-        bucket = np.searchsorted(splitters, found.leading()[chosen], "right")
+        replied = [b << 32 | row.values.to_numpy().view(np.uint32).astype(np.int64)
+                   for b, row in zip(replies["bucket"].to_pylist(), replies["codes"])]
+        own, code = found.hash_places(buckets)
+        chosen = np.flatnonzero(contained(own << 32 | code, np.sort(np.concatenate([np.zeros(0, np.int64), *replied]))))
+        bucket = np.searchsorted(splitters, found.leading(chosen), "right")
         order = np.argsort(bucket, kind="stable")
         chosen, bucket = chosen[order], bucket[order]
         data = found.bytes_of(chosen)
@@ -186,36 +206,42 @@ def send_segments(splitters: np.ndarray):
         for part, is_decided in ((~decided, False), (decided, True)):
             key, offsets = grouped(bucket[part])
             own = chosen[part]
-            content = pa.nulls(len(own), pa.binary()) if is_decided else data.filter(pa.array(part)).cast(pa.binary())
+            content = [None] * len(key)
+            if not is_decided:
+                whole, at = binary_bytes(data.filter(pa.array(part)))
+                content = [pa.compress(whole[at[i] : at[j]].tobytes(), "zstd", asbytes=True) for i, j in zip(offsets, offsets[1:])]
             tables.append(pa.table({
                 "bucket": key, "block": np.full(len(key), block["block"][0].as_py() if len(block) else 0),
                 "anchor": lists(found.anchor[own].view(np.int64), offsets), "doc_id": lists(doc_id[part], offsets),
                 "text": lists(found.text[own].astype(np.int32), offsets),
                 "start": lists((found.start[own] - found.offsets[found.text[own]]).astype(np.int32), offsets),
-                "count": lists(found.count[own].astype(np.int32), offsets),
-                "bytes": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), content),
+                "count": lists(found.count[own].astype(np.int32), offsets), "bytes": pa.array(content, pa.binary()),
             }))
         return pa.concat_tables(tables)
 
     return send
 
 
-def multikey_sort(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of rows of numbers, and where in it each run of equal rows begins.
+def multikey_sort(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the 50-byte strings that begin at these places, and where in it each run of equal strings begins.
 
-    Rows are sorted by their first number; only those that tie are then sorted
-    by the next one, within their run.
+    Strings are sorted by their first eight bytes; only those that tie are then
+    sorted by the next eight, within their run, and so on.
     """
-    order = np.argsort(rows[:, 0], kind="stable")
-    begins = np.append(True, np.diff(rows[order, 0]) != 0)
-    for column in rows.T[1:]:
+    padded = np.append(data, np.zeros(8, np.uint8)).astype(U64)
+    eight = sum(padded[i : len(data) + i] << U64(56 - 8 * i) for i in range(8))
+    order = np.argsort(eight[starts], kind="stable")
+    begins = np.append(True, np.diff(eight[starts[order]]) != 0)
+    for depth in range(8, LENGTH, 8):
         tied = np.flatnonzero(~(begins & np.append(begins[1:], True)))
         if not len(tied):
             break
         run = np.cumsum(begins)[tied]
-        within = np.lexsort((column[order[tied]], run))
+        unused = U64(8 * max(0, depth + 8 - LENGTH))
+        values = eight[starts[order[tied]] + depth] >> unused
+        within = np.lexsort((values, run))
         order[tied] = order[tied[within]]
-        values = column[order[tied]]
+        values = values[within]
         begins[tied] |= np.append(True, (values[1:] != values[:-1]) | (run[1:] != run[:-1]))
     return order, np.flatnonzero(begins)
 
@@ -226,12 +252,9 @@ def smallest_documents(segments: pa.Array, doc_id: np.ndarray, count: np.ndarray
     code, distinct = encoded.indices.to_numpy(), encoded.dictionary
     least = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(least, code, doc_id)
-    data, offsets = text_bytes_of_binary(distinct)
+    data, offsets = binary_bytes(distinct)
     counts = np.diff(offsets) - LENGTH + 1
-    starts = ranges(offsets[:-1], counts)
-    words = np.zeros((len(starts), 56), np.uint8)
-    words[:, :LENGTH] = data[starts[:, None] + np.arange(LENGTH)]
-    order, runs = multikey_sort(words.view(">u8").astype(U64))
+    order, runs = multikey_sort(data, ranges(offsets[:-1], counts))
     owner = np.repeat(least, counts)
     smallest = np.empty(len(order), np.int64)
     smallest[order] = np.repeat(np.minimum.reduceat(owner[order], runs), np.diff(np.append(runs, len(order))))
@@ -239,38 +262,49 @@ def smallest_documents(segments: pa.Array, doc_id: np.ndarray, count: np.ndarray
     return smallest[ranges(first[code], count)]
 
 
-def text_bytes_of_binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+
+
+def binary_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in one array and the offsets of each among them."""
     _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1].astype(np.int64)
-    return np.frombuffer(data, np.uint8), offsets
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1] if offsets else np.zeros(1, np.int64)
+    return np.frombuffer(data or b"", np.uint8), offsets
 
 
 def compare_segments(bucket: pa.Table) -> pa.Table:
     """From a bucket of segments, the covered stretches (text, start, end) of each block."""
-    flat = {c: pc.list_flatten(bucket[c]).combine_chunks() for c in ("anchor", "doc_id", "text", "start", "count", "bytes")}
-    columns = {c: flat[c].to_numpy() for c in ("anchor", "doc_id", "text", "start", "count")}
-    block = np.repeat(bucket["block"].to_numpy(), pc.list_value_length(bucket["text"]).to_numpy())
-    decided = flat["bytes"].is_null().to_numpy(zero_copy_only=False)
-    found = [(block[decided], columns["text"][decided], columns["start"][decided],
-              columns["start"][decided] + columns["count"][decided] + LENGTH - 1)]
-    rest = np.flatnonzero(~decided)
-    rest = rest[np.argsort(columns["anchor"][rest], kind="stable")]
-    _, groups = grouped(columns["anchor"][rest])
-    size = np.append(0, np.cumsum(columns["count"][rest], dtype=np.int64))
+
+    def flat(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        columns = (pc.list_flatten(rows[c]).to_numpy() for c in ("anchor", "doc_id", "text", "start", "count"))
+        return np.repeat(rows["block"].to_numpy(), pc.list_value_length(rows["text"]).to_numpy()), *columns
+
+    sent = pc.is_valid(bucket["bytes"])
+    block, _, _, text, start, count = flat(bucket.filter(pc.invert(sent)))
+    found = [(block, text, start, start + count + LENGTH - 1)]
+    bucket = bucket.filter(sent)
+    block, anchor, doc_id, text, start, count = flat(bucket)
+    sizes = [int(x.values.to_numpy().sum()) + len(x) * (LENGTH - 1) for x in bucket["count"]]
+    data = b"".join(pa.decompress(x.as_py(), n, "zstd", asbytes=True) for x, n in zip(bucket["bytes"], sizes))
+    segments = binary_array(np.frombuffer(data, np.uint8), np.append(0, np.cumsum(count.astype(np.int64) + LENGTH - 1)))
+    order = np.argsort(anchor, kind="stable")
+    _, groups = grouped(anchor[order])
+    size = np.append(0, np.cumsum(count[order], dtype=np.int64))
     first = 0
     while first < len(groups) - 1:
-        last = max(first + 1, int(np.searchsorted(size[groups], size[groups[first]] + WINDOWS_AT_ONCE, "right")) - 1)
-        own = rest[groups[first] : groups[last]]
+        last = max(first + 1, int(np.searchsorted(size[groups], size[groups[first]] + STRINGS_AT_ONCE, "right")) - 1)
+        own = order[groups[first] : groups[last]]
         first = last
-        count = columns["count"][own].astype(np.int64)
-        smallest = smallest_documents(flat["bytes"].take(pa.array(own)), columns["doc_id"][own], count)
-        row = np.repeat(np.arange(len(own)), count)
-        hit = np.append(smallest < columns["doc_id"][own][row], False)
+        strings = count[own].astype(np.int64)
+        smallest = smallest_documents(segments.take(pa.array(own)), doc_id[own], strings)
+        row = np.repeat(np.arange(len(own)), strings)
+        hit = smallest < doc_id[own][row]
         new_row = np.append(np.append(True, row[1:] != row[:-1]), True)
-        starts = np.flatnonzero(hit[:-1] & (new_row[:-1] | ~np.append(False, hit[:-2])))
-        ends = np.flatnonzero(hit[:-1] & (new_row[1:] | ~hit[1:]))
-        at = columns["start"][own][row] + ranges(np.zeros(len(own), np.int64), count)
-        found.append((block[own][row[starts]], columns["text"][own][row[starts]], at[starts], at[ends] + LENGTH))
+        starts = np.flatnonzero(hit & (new_row[:-1] | ~np.append(False, hit[:-1])))
+        ends = np.flatnonzero(hit & (new_row[1:] | ~np.append(hit[1:], False)))
+        at = start[own][row] + ranges(np.zeros(len(own), np.int64), strings)
+        found.append((block[own][row[starts]], text[own][row[starts]], at[starts], at[ends] + LENGTH))
     block, text, start, end = map(np.concatenate, zip(*found))
     order = np.argsort(block, kind="stable")
     key, offsets = grouped(block[order])
@@ -338,9 +372,9 @@ def cut_repeated_text(documents: DataFrame, whole_characters: bool = False) -> D
     placed = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     texts = placed.groupBy("block")
 
-    offered = texts.applyInArrow(offer_anchors(buckets), "bucket long, block long, anchors array<long>")
-    repeated = offered.groupBy("bucket").applyInArrow(repeated_anchors, "block long, anchors array<long>")
-    segments = texts.cogroup(repeated.groupBy("block")).applyInArrow(send_segments(splitters), SEGMENT_COLUMNS)
+    offered = texts.applyInArrow(offer_anchors(buckets), "bucket long, block long, codes array<int>")
+    repeated = offered.groupBy("bucket").applyInArrow(repeated_anchors, "block long, bucket long, codes array<int>")
+    segments = texts.cogroup(repeated.groupBy("block")).applyInArrow(send_segments(buckets, splitters), SEGMENT_COLUMNS)
     covered = segments.groupBy("bucket").applyInArrow(
         compare_segments, "block long, text array<int>, start array<int>, end array<int>")
     schema = documents.schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
@@ -360,6 +394,15 @@ def sampled_splitters(documents: DataFrame, rows: int, buckets: int) -> np.ndarr
     return np.unique(np.array(cuts or [], np.int64))
 
 
+def drop_repeated_text(documents: DataFrame) -> DataFrame:
+    """The documents without the passages that smaller doc_ids have, in whole characters; n_chars, if there, follows."""
+    others = [c for c in documents.columns if c != "text"]
+    cut = cut_repeated_text(documents.select("doc_id", "text", F.struct(*others).alias("row")), whole_characters=True)
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
+    changed = {"text": text, "n_chars": F.char_length(text).cast(dict(documents.dtypes).get("n_chars", "long"))}
+    return cut.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in documents.columns))
+
+
 def run_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What each document of a table folder loses to documents with smaller ids."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
