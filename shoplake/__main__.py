@@ -8,6 +8,10 @@ Subcommands:
 * ``backfill``: load every day from ``--start`` to the day before ``--as-of``.
 * ``reload``: load again the ``--lookback`` days before ``--as-of``.
 * ``summary``: print the day report from a rollup, for all days or ``--date``.
+* ``daily-users``, ``funnel``, ``category-revenue``: the other reports on a rollup.
+* ``reconcile``: compare facts and rollup per day; exit status 1 when a day disagrees.
+* ``availability``: which days of a range the lake has events for.
+* ``publish``: send a lake's events to the topic, each source record once.
 * ``compact``: merge a rollup's partial rows in place.
 * ``compact-stream``: merge a stream-fed rollup's committed batches into a new folder.
 """
@@ -20,17 +24,26 @@ import sys
 from pyspark.sql import SparkSession
 
 from shoplake.functions.session import run_folder, use_utc
-from shoplake.operators import metrics
+from shoplake.operators import metrics, quality
+from shoplake.operators.messages import encode_events
 from shoplake.plans.loads import LoadCheckFailed, LoadRefused, backfill, load_day, outcome_frame, reload_recent_days
 from shoplake.plans.warehouse_jobs import compact_rollup_table
 from shoplake.sources.lake import parse_day, read_lake
-from shoplake.sources.topic import read_topic_stream
-from shoplake.sources.warehouse import read_rollup
+from shoplake.sources.topic import publish_once, read_topic_stream, source_record
+from shoplake.sources.warehouse import read_facts, read_rollup
 from shoplake.streaming.ingest import IngestLayout, run_ingest, wait_all
 from shoplake.streaming.rollup_stream import compact_partials
 from shoplake.streaming.triggers import DEFAULT_TRIGGER
 
 
+ROLLUP_REPORTS = {
+    "daily-users": (metrics.daily_active_users, "print distinct users per day"),
+    "funnel": (metrics.daily_funnel, "print views, cart additions, purchases and conversions per day"),
+    "category-revenue": (metrics.category_revenue, "print revenue, buyers and average check per day and category"),
+}
+SHOWN_ROWS = 10_000
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="shoplake", description="Shop clickstream jobs on Spark")
     sub = p.add_subparsers(dest="command", required=True)
@@ -69,6 +82,23 @@ def _parser() -> argparse.ArgumentParser:
     summary.add_argument("--rollup", required=True)
     summary.add_argument("--date")
 
+    for name, (_, text) in ROLLUP_REPORTS.items():
+        sub.add_parser(name, help=text).add_argument("--rollup", required=True)
+
+    reconcile = sub.add_parser("reconcile", help="compare facts and rollup per day, days missing on one side included")
+    reconcile.add_argument("--facts", required=True)
+    reconcile.add_argument("--rollup", required=True)
+
+    availability = sub.add_parser("availability", help="tell which days of a range the lake has events for")
+    availability.add_argument("--lake", required=True)
+    availability.add_argument("--start", required=True)
+    availability.add_argument("--end", required=True, help="last day of the range")
+
+    publish = sub.add_parser("publish", help="send a lake's events to a topic, skipping those already there")
+    publish.add_argument("--lake", required=True)
+    publish.add_argument("--bootstrap", required=True)
+    publish.add_argument("--topic", required=True)
+
     compact = sub.add_parser("compact", help="merge partial rollup rows in place")
     compact.add_argument("--rollup", required=True)
 
@@ -121,6 +151,24 @@ def main(argv: list[str] | None = None) -> int:
         report.show(1000, truncate=False)
         return 0
 
+    if args.command in ROLLUP_REPORTS:
+        ROLLUP_REPORTS[args.command][0](read_rollup(spark, args.rollup)).show(SHOWN_ROWS, truncate=False)
+        return 0
+
+    if args.command == "reconcile":
+        report = quality.reconcile(read_facts(spark, args.facts), read_rollup(spark, args.rollup), how="full").cache()
+        report.show(SHOWN_ROWS, truncate=False)
+        return int(not report.where("NOT ok").isEmpty())
+
+    if args.command == "availability":
+        quality.day_availability(read_lake(spark, args.lake), parse_day(args.start), parse_day(args.end)).show(SHOWN_ROWS, truncate=False)
+        return 0
+
+    if args.command == "publish":
+        events = read_lake(spark, args.lake).where("event_ts IS NOT NULL").withColumn("source", source_record())
+        publish_once(encode_events(events, keep=("source",)), args.bootstrap, args.topic)
+        return 0
+
     if args.command == "compact":
         compact_rollup_table(spark, args.rollup, f"{run_folder(spark, 'compact')}/staging")
         return 0

@@ -1,8 +1,10 @@
 """Command-line jobs on a lake written from the fixture."""
 
 from shoplake.__main__ import main
+from shoplake.operators.rollup import build_rollup
 from shoplake.sources.lake import write_lake
-from tests.fixtures import lake_rows
+from shoplake.sources.warehouse import write_facts, write_rollup
+from tests.fixtures import golden_facts, lake_rows
 
 
 def test_load_summary_and_compact(spark, workdir, capsys):
@@ -20,10 +22,32 @@ def test_load_summary_and_compact(spark, workdir, capsys):
     assert "52002.50" in capsys.readouterr().out
 
 
+def table(text: str) -> list[list[str]]:
+    """The rows of a printed table that begin with a date."""
+    return [[cell.strip() for cell in line.split("|")[1:-1]] for line in text.splitlines() if line.startswith("|2026-")]
+
+
+def test_reports_on_stored_tables(spark, workdir, capsys):
+    facts, rollup, lake = (f"{workdir}/{name}" for name in ("facts", "rollup", "lake"))
+    write_facts(golden_facts(spark), facts)
+    write_rollup(build_rollup(golden_facts(spark)), rollup)
+    write_lake(lake_rows(spark), lake)
+    assert main(["daily-users", "--rollup", rollup]) == 0
+    assert table(capsys.readouterr().out) == [["2026-10-05", "3"], ["2026-10-06", "1"], ["2026-10-07", "1"]]
+    assert main(["funnel", "--rollup", rollup]) == 0
+    assert table(capsys.readouterr().out)[0] == ["2026-10-05", "3", "1", "3", "33.3", "300.0"]
+    assert main(["category-revenue", "--rollup", rollup]) == 0
+    assert table(capsys.readouterr().out)[1] == ["2026-10-05", "books", "200.25", "2", "1", "100.12"]
+    assert main(["availability", "--lake", lake, "--start", "2026-10-07", "--end", "2026-10-08"]) == 0
+    assert table(capsys.readouterr().out) == [["2026-10-07", "1", "true"], ["2026-10-08", "0", "false"]]
+    assert main(["reconcile", "--facts", facts, "--rollup", rollup]) == 0
+    write_rollup(build_rollup(golden_facts(spark)).where("event_date = '2026-10-07'"), rollup, mode="append")
+    assert main(["reconcile", "--facts", facts, "--rollup", rollup]) == 1
+
+
 def test_compact_stream(spark, workdir, capsys):
     from shoplake.streaming.rollup_stream import append_partial_rollup, read_compacted_rollup, read_partial_rollup
     from shoplake.operators import metrics
-    from tests.fixtures import golden_facts
 
     facts = golden_facts(spark)
     store = f"{workdir}/partials"
