@@ -74,9 +74,9 @@ def replayed_offsets(lake: DataFrame) -> DataFrame:
 
 
 def bad_price(price: str = "price") -> F.Column:
-    """A price that is negative or does not fit decimal(10,2) after rounding to cents."""
+    """A price that does not fit decimal(10,2) after rounding to cents."""
     p = F.col(price)
-    return p.isNotNull() & ((p < 0) | (F.abs(p) >= F.lit(PRICE_LIMIT)) | F.isnan(p))
+    return p.isNotNull() & ((F.abs(p) >= F.lit(PRICE_LIMIT)) | F.isnan(p))
 
 
 def load_readiness(lake: DataFrame) -> DataFrame:
@@ -92,10 +92,12 @@ def load_readiness(lake: DataFrame) -> DataFrame:
         F.count_if(F.col("category").isNull()).alias("null_category"),
         F.count_if(F.col("price").isNull()).alias("null_price"),
         F.count_if(F.col("event_type").isNull()).alias("null_type"),
+        F.count_if(F.col("event_ts").isNull()).alias("null_time"),
+        F.count_if((F.col("user_id") < 0) | (F.col("product_id") < 0)).alias("negative_id"),
         F.count_if(bad_price()).alias("bad_price"),
         F.count_if(F.col("event_type").isNotNull() & ~is_known_type()).alias("unknown_type"),
     )
-    blocking = ["null_user", "null_product", "null_category", "null_price", "null_type", "bad_price"]
+    blocking = ["null_user", "null_product", "null_category", "null_price", "null_type", "null_time", "negative_id", "bad_price"]
     loadable = F.lit(True)
     for c in blocking:
         loadable = loadable & (F.col(c) == 0)

@@ -18,6 +18,7 @@ from shoplake.operators.amplify import amplify
 from shoplake.operators.facts import to_facts
 from shoplake.operators.messages import as_records, decode_messages, encode_events
 from shoplake.operators.rollup import build_rollup
+from shoplake.plans.loads import day_status
 from shoplake.sources.lake import parse_day, read_lake_day, register_lake, write_lake
 from shoplake.sources.topic import pending_messages, source_record
 from shoplake.sources.tables import LAKE, read_fact_table, read_lake_table, table_path
@@ -84,13 +85,9 @@ def run_fact_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_days(lake: DataFrame) -> DataFrame:
-    """Dated lake rows of days without a NULL field or an oversized price in any row."""
+    """Dated lake rows of the days that a day load would take."""
     dated = lake.where(F.col("event_date").isNotNull())
-    dirty = (
-        F.col("user_id").isNull() | F.col("category").isNull() | F.col("price").isNull()
-        | F.col("event_type").isNull() | (F.col("price") > F.lit(99999999.99))
-    )
-    clean = dated.groupBy("event_date").agg(F.max(dirty).alias("dirty")).where(~F.col("dirty"))
+    clean = day_status(dated).where("bad_rows = 0")
     # One row per calendar day: small whatever the data volume, so it is broadcast
     # and the lake rows are never shuffled by day (a busy day would make one huge task).
     return dated.join(F.broadcast(clean.select("event_date")), "event_date", "left_semi")
@@ -192,10 +189,13 @@ SELECT event_date, count(*)::BIGINT AS rows,
        count(*) FILTER (WHERE category IS NULL)::BIGINT AS null_category,
        count(*) FILTER (WHERE price IS NULL)::BIGINT AS null_price,
        count(*) FILTER (WHERE event_type IS NULL)::BIGINT AS null_type,
-       count(*) FILTER (WHERE price IS NOT NULL AND (price < 0 OR abs(price) >= 99999999.995 OR isnan(price)))::BIGINT AS bad_price,
+       count(*) FILTER (WHERE event_ts IS NULL)::BIGINT AS null_time,
+       count(*) FILTER (WHERE user_id < 0 OR product_id < 0)::BIGINT AS negative_id,
+       count(*) FILTER (WHERE abs(price) >= 99999999.995 OR isnan(price))::BIGINT AS bad_price,
        count(*) FILTER (WHERE event_type IS NOT NULL AND event_type NOT IN ('view', 'add_to_cart', 'purchase'))::BIGINT AS unknown_type,
        count(*) FILTER (WHERE user_id IS NULL OR product_id IS NULL OR category IS NULL OR price IS NULL
-                        OR event_type IS NULL OR price < 0 OR abs(price) >= 99999999.995 OR isnan(price)) = 0 AS loadable
+                        OR event_type IS NULL OR event_ts IS NULL OR user_id < 0 OR product_id < 0
+                        OR abs(price) >= 99999999.995 OR isnan(price)) = 0 AS loadable
 FROM lake_events WHERE event_date IS NOT NULL GROUP BY event_date ORDER BY event_date
 """
 
@@ -221,8 +221,9 @@ FROM s JOIN a USING (event_date) ORDER BY event_date
 AMPLIFIED_DAILY_SUMMARY_SQL = """
 WITH dated AS (SELECT * FROM lake_events WHERE event_date IS NOT NULL),
      clean AS (SELECT event_date FROM dated GROUP BY event_date
-               HAVING count(*) FILTER (WHERE user_id IS NULL OR category IS NULL OR price IS NULL
-                                       OR event_type IS NULL OR price > 99999999.99) = 0),
+               HAVING count(*) FILTER (WHERE user_id IS NULL OR product_id IS NULL OR category IS NULL OR price IS NULL
+                                       OR event_type IS NULL OR event_ts IS NULL OR user_id < 0 OR product_id < 0
+                                       OR isnan(price) OR abs(price) >= 99999999.995) = 0),
      src AS (SELECT d.* FROM dated d JOIN clean USING (event_date)),
      d AS (
        SELECT event_date,

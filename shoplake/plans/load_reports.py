@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.session import run_folder
 from shoplake.operators import metrics
 from shoplake.plans.loads import (
-    LoadOutcome, backfill, load_checks_frame, load_day, outcome_frame, reload_recent_days, reload_stale_days,
+    LoadCheck, LoadOutcome, backfill, load_checks_frame, load_day, outcome_frame, reload_recent_days, reload_stale_days,
 )
 from shoplake.sources.tables import read_fact_table, read_lake_table
 from shoplake.sources.warehouse import read_facts, read_rollup, write_facts
@@ -35,16 +35,18 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def run_load_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Load 2026-09-15 tenfold into a fact table and return that day's fact rows read back."""
+    """Load 2026-09-15 tenfold into a fact table and return that day's fact rows read back; log a failed check."""
     facts_path, rollup_path = _paths(spark, "load_day")
-    check = load_day(read_lake_table(spark, folder), facts_path, rollup_path, LOAD_DAY, MULTIPLIER, USER_STEP)
+    check = load_day(read_lake_table(spark, folder), facts_path, rollup_path, LOAD_DAY, MULTIPLIER, USER_STEP, verify=False)
+    _report_check(check)
     return read_facts(spark, facts_path).where(F.col("event_date") == F.lit(check.event_date))
 
 
 def run_load_day_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Load 2026-09-15 tenfold and report sent, loaded and rolled-up counts; fail when they differ."""
+    """Load 2026-09-15 tenfold and report sent, loaded and rolled-up counts, and whether they agree."""
     facts_path, rollup_path = _paths(spark, "load_day_check")
-    check = load_day(read_lake_table(spark, folder), facts_path, rollup_path, LOAD_DAY, MULTIPLIER, USER_STEP)
+    check = load_day(read_lake_table(spark, folder), facts_path, rollup_path, LOAD_DAY, MULTIPLIER, USER_STEP, verify=False)
+    _report_check(check)
     return load_checks_frame(spark, [check])
 
 
@@ -73,9 +75,13 @@ def _report(outcome: LoadOutcome) -> None:
     for day, why in sorted(outcome.refused.items()):
         log.warning("refused %s: %s", day, why)
     for check in outcome.loaded:
-        if not check.ok:
-            log.warning("load check failed for %s: expected %d, loaded %d, in rollup %d",
-                        check.event_date, check.expected, check.loaded, check.in_agg)
+        _report_check(check)
+
+
+def _report_check(check: LoadCheck) -> None:
+    if not check.ok:
+        log.warning("load check failed for %s: expected %d, loaded %d, in rollup %d",
+                    check.event_date, check.expected, check.loaded, check.in_agg)
 
 
 def loaded_summary(spark: SparkSession, rollup_path: str, outcome: LoadOutcome) -> DataFrame:

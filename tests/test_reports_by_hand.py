@@ -77,8 +77,9 @@ def test_copies_share_users_when_ids_span_the_step(spark):
 
 def test_load_readiness_names_what_is_wrong(spark):
     lake = lake_rows(spark, [("a", None, 1, "home", 1.0, "view", "2026-10-05T00:00:00"), ("b", 1, None, None, None, None, "2026-10-05T00:00:00"),
-                             ("c", 1, 1, "home", 99999999.995, "View", "2026-10-05T00:00:00"), ("d", 1, 1, "home", 1.0, "refund", "2026-10-06T00:00:00")])
-    assert rows(quality.load_readiness(lake).orderBy("event_date")) == [(D5, 3, 1, 1, 1, 1, 1, 1, 1, False), (D6, 1, 0, 0, 0, 0, 0, 0, 1, True)]
+                             ("c", 1, 1, "home", 99999999.995, "View", "2026-10-05T00:00:00"), ("d", -1, -1, "home", -1.0, "refund", "2026-10-06T00:00:00"), ("e", 1, 1, "home", -1.0, "refund", "2026-10-07T00:00:00")])
+    assert rows(quality.load_readiness(lake).orderBy("event_date")) == [
+        (D5, 3, 1, 1, 1, 1, 1, 0, 0, 1, 1, False), (D6, 1, 0, 0, 0, 0, 0, 0, 1, 0, 1, False), (D7, 1, 0, 0, 0, 0, 0, 0, 0, 0, 1, True)]
 
 
 def test_days_with_and_without_events(spark):
