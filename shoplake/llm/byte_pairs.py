@@ -27,9 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from shoplake.llm.hashing import ranges
+from shoplake.llm.hashing import chunks, ranges
 from shoplake.llm.storage import read_table
 
+ENCODED_AT_ONCE = 8 << 20
+"""Bytes of text whose words are merged together; it bounds the memory of a task."""
 VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -44,7 +46,7 @@ def characters(group: str) -> str:
 def word_pattern() -> re.Pattern:
     """English contractions, then runs of letters, of digits or of other signs with the space before them, then white space."""
     letters, digits = characters("L"), characters("N")
-    space = r"\t-\r \x85\xa0  -     　"
+    space = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
     return re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{digits}]+| ?[^{space}{letters}{digits}]+|[{space}]+(?![^{space}])|[{space}]+")
 
 
@@ -110,7 +112,7 @@ class Vocabulary:
         last marks the final symbol of each word.
         """
         n = len(symbol)
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         ends = np.flatnonzero(last)
         after[ends] = n
         before[np.minimum(ends + 1, n)] = -1
@@ -184,15 +186,27 @@ def read_definition(folder: str | None = None, name: str = VOCABULARY) -> str:
         return file.read()
 
 
-def encode_documents(documents: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, token_ids) for every row; a null or empty text has no tokens."""
+def encode_documents(documents: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text",
+                     decode: bool = False) -> DataFrame:
+    """(doc_id, token_ids) for every row; a null or empty text has no tokens.
+
+    With `decode` a third column, decoded_text, has the text that the ids stand
+    for. That checks an encoding without sending the ids to another task.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary(definition)
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "token_ids": vocabulary(definition).encode(batch.column("text"))})
+            for start, end in chunks(batch.column("text"), ENCODED_AT_ONCE):
+                part = batch.slice(start, end - start)
+                columns = {"doc_id": part.column("doc_id"), "token_ids": known.encode(part.column("text"))}
+                if decode:
+                    columns["decoded_text"] = known.decode(columns["token_ids"])
+                yield pa.record_batch(columns)
 
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(encode, rows.select("doc_id").schema.add("token_ids", ArrayType(IntegerType())))
+    schema = rows.select("doc_id").schema.add("token_ids", ArrayType(IntegerType()))
+    return rows.mapInArrow(encode, schema.add("decoded_text", "string") if decode else schema)
 
 
 def decoded_text(token_ids: Column, definition: str) -> Column:
@@ -208,7 +222,7 @@ def decoded_text(token_ids: Column, definition: str) -> Column:
 def run_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document of a table folder."""
     definition = read_definition()
-    encoded = encode_documents(read_table(spark, folder, "documents"), definition)
+    encoded = encode_documents(read_table(spark, folder, "documents"), definition, decode=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-                          F.sha2(decoded_text(F.col("token_ids"), definition), 256).alias("decoded_sha256"))
+                          F.sha2("decoded_text", 256).alias("decoded_sha256"))

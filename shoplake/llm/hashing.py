@@ -76,12 +76,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about CHUNK_BYTES bytes each; a longer text is a range of its own."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about `size` bytes each; a longer text is a range of its own."""
     _, offsets = text_bytes(texts)
     start = 0
     while start < len(texts):
-        end = int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
         end = min(max(end, start + 1), len(texts))
         yield start, end
         start = end
