@@ -12,7 +12,8 @@ one window partly filled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,8 @@ WINDOW = 1024
 PIECES_AT_ONCE = 16_384
 END_OF_DOCUMENT = 0
 PATTERN = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONGEST_SPACE = 500_000
+"""White space in a row, in characters, that the compiled encoder takes; it fails at about a million."""
 PIECE_COLUMNS = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -40,6 +43,18 @@ def encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=known.special)
 
 
+def encoder(definition: str) -> Callable[[str], list[int]]:
+    """A function that gives the tokens of a text, special tokens among them."""
+    compiled, known = encoding(definition), vocabulary(definition)
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONGEST_SPACE and any(x.end() - x.start() > LONGEST_SPACE for x in re.finditer(r"\s+", text)):
+            return known.encode(pa.array([text])).values.to_pylist()
+        return compiled.encode(text, allowed_special="all")
+
+    return encode
+
+
 class OpenWindows:
     """Windows by remaining capacity, in a segment tree that tells which capacities occur."""
 
@@ -120,14 +135,14 @@ def pack_documents(documents: DataFrame, definition: str, id_column: str = "doc_
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, encode = Packer(TaskContext.get().partitionId() << 40), encoding(definition).encode
+        packer, encode = Packer(TaskContext.get().partitionId() << 40), encoder(definition)
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         names = ["doc_id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"]
         table = lambda rows: pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encode(text.as_py() or "", allowed_special="all")
+                ids = encode(text.as_py() or "")
                 rows.extend(packer.add(doc_id, np.array([*ids, END_OF_DOCUMENT], "<u4")))
                 if len(packer.waiting) >= PIECES_AT_ONCE:
                     rows.extend(packer.pack())

@@ -75,6 +75,14 @@ def test_packed_sequences_hold_every_token_once(documents, reference):
     assert zlib.crc32(pieces.tokens[0]) and pack_documents(documents([]), read_definition()).count() == 0
 
 
+def test_very_long_white_space_is_packed_like_any_text(documents, reference):
+    texts = ["a  b" + " " * 2_000_000 + "c<|endoftext|> d", "x" + "\n" * 1_100_000, "plain words"]
+    pieces = pack_documents(documents(texts), read_definition()).toPandas()
+    for i, text in enumerate(texts):
+        own = pieces[pieces.doc_id == i].sort_values("start")
+        assert np.array_equal(np.frombuffer(b"".join(own.tokens), "<u4"), [*reference(text), 0])
+
+
 def best_split(pieces: Pieces, word: str) -> tuple[float, int]:
     """Score and negated token count of the best of all splits of a word."""
     word, found = WORD_START + word, []
