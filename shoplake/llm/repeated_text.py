@@ -15,6 +15,9 @@ its size, so only those that can matter take part:
    by the first eight bytes, then only ties by the next eight, and so on. The
    smallest doc_id of each run of equals decides for all its members.
 
+An anchor with very many different surroundings would fill one bucket. Its
+50-byte strings are sent one by one instead, each to a bucket by its own hash.
+
 Documents travel in blocks. A string that occurs in several documents of a
 block is sent once, so a passage in very many documents costs a row per block.
 """
@@ -29,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.hashing import BYTE_CODES, POWERS, U64, mix, ranges, text_bytes
+from shoplake.llm.hashing import BASE, BYTE_CODES, POWERS, U64, mix, ranges, text_bytes
 from shoplake.llm.storage import read_table
 
 LENGTH = 50
@@ -41,10 +44,11 @@ BUCKET_BYTES = 64 << 20
 SLICE_BYTES = 1 << 19
 SAMPLED_DOCUMENTS = 2000
 STRINGS_AT_ONCE = 200_000
-
+MOST_SEGMENTS = 50_000
+"""Different segments around one anchor that are compared in one go; with more, its strings are spread."""
 
 KNOWN = np.uint32(1)
-"""Lowest bit of an anchor's code: set on the way back, and before once two documents of a block hold it."""
+"""Lowest bit of an anchor's code: set if two documents of a block hold it; on the way back, clear if its strings are spread."""
 
 
 class Segments:
@@ -97,10 +101,17 @@ class Segments:
         cuts = np.clip(np.append(self.offsets[first:last], b), a, b)
         return np.repeat(np.arange(first, last + 1), np.diff(np.append(a, cuts)))
 
-    def bytes_of(self, chosen: np.ndarray) -> pa.Array:
-        """The text of the chosen segments, from the first byte of their first string to the last of their last."""
-        lengths = self.count[chosen] + LENGTH - 1
-        return binary_array(self.data[ranges(self.start[chosen], lengths)], np.append(0, np.cumsum(lengths)))
+    def bytes_of(self, start: np.ndarray, count: np.ndarray) -> pa.Array:
+        """The text of segments, from the first byte of their first string to the last of their last."""
+        lengths = count + LENGTH - 1
+        return binary_array(self.data[ranges(start, lengths)], np.append(0, np.cumsum(lengths)))
+
+    def string_hashes(self, start: np.ndarray) -> np.ndarray:
+        """A hash of each 50-byte string that begins at these places."""
+        total = np.zeros(len(start), U64)
+        for i in range(LENGTH):
+            total = total * BASE + BYTE_CODES[self.data[start + i]]
+        return mix(total)
 
     def leading(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The first seven bytes of the chosen segments' anchors as a number that sorts like them."""
@@ -113,8 +124,12 @@ class Segments:
         The anchors of a bucket are bounded, so two of them rarely share a code;
         where they do, some text is compared for nothing.
         """
-        bucket = ((self.anchor >> U64(40)) * U64(buckets) >> U64(24)).astype(np.int64)
-        return bucket, self.anchor.astype(np.uint32) | KNOWN
+        return hash_range(self.anchor, buckets), self.anchor.astype(np.uint32) | KNOWN
+
+
+def hash_range(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Which of so many equal ranges each hash lies in."""
+    return ((hashes >> U64(40)) * U64(buckets) >> U64(24)).astype(np.int64)
 
 
 def in_order(block: pa.Table) -> pa.Table:
@@ -138,7 +153,7 @@ def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def offer_anchors(buckets: int):
-    """From a block, the codes of its distinct anchors for each bucket of the hash range."""
+    """From a block, its distinct anchors' codes and numbers of different segments, for each bucket of the hash range."""
 
     def offer(block: pa.Table) -> pa.Table:
         found = Segments(texts_of(in_order(block)))
@@ -148,24 +163,41 @@ def offer_anchors(buckets: int):
         keys, runs = grouped(keys[order])
         text = found.text[order]
         single = text[runs[:-1]] == text[runs[1:] - 1]
+        size = np.diff(runs)
+        segments = np.ones(len(keys), np.int64)
+        several = order[np.repeat(size > 1, size)]
+        content = found.bytes_of(found.start[several], found.count[several]).dictionary_encode().indices.to_numpy()
+        first = np.append(-1, np.maximum.accumulate(content))[:-1] < content
+        segments[size > 1] = np.bincount(np.repeat(np.arange((size > 1).sum()), size[size > 1])[first], minlength=(size > 1).sum())
         bucket, offsets = grouped(keys >> 32)
         codes = keys.astype(np.uint32) ^ single.astype(np.uint32)
         return pa.table({"bucket": bucket, "block": np.full(len(bucket), block["block"][0].as_py()),
-                         "codes": lists(codes.view(np.int32), offsets)})
+                         "codes": lists(codes.view(np.int32), offsets), "segments": lists(segments.astype(np.int32), offsets)})
 
     return offer
 
 
-def repeated_anchors(bucket: pa.Table) -> pa.Table:
-    """From a bucket of codes, those of each block whose anchors occur in two documents or more."""
-    rows = [row.values.to_numpy().view(np.uint32) for row in bucket["codes"]]
-    codes = np.sort(np.concatenate(rows))
-    known = codes[codes & KNOWN == KNOWN]
-    codes, runs = grouped(np.sort(codes | KNOWN))
-    repeated = np.union1d(codes[np.diff(runs) > 1], known)
-    kept = [(row | KNOWN)[contained(row | KNOWN, repeated)] for row in rows]
-    offsets = np.cumsum([0, *map(len, kept)])
-    return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "codes": lists(np.concatenate(kept).view(np.int32), offsets)})
+def repeated_anchors(most: int):
+    """From a bucket of codes, those of each block whose anchors occur in two documents or more.
+
+    KNOWN is clear in the codes of anchors with more than `most` segments.
+    """
+
+    def repeated_codes(bucket: pa.Table) -> pa.Table:
+        rows = [row.values.to_numpy().view(np.uint32) for row in bucket["codes"]]
+        codes = np.concatenate(rows)
+        known = np.sort(codes[codes & KNOWN == KNOWN])
+        segments = np.concatenate([row.values.to_numpy() for row in bucket["segments"]]).astype(U64)
+        counted = np.sort((codes | KNOWN).astype(U64) << U64(32) | segments)
+        codes, runs = grouped((counted >> U64(32)).astype(np.uint32))
+        repeated = np.union1d(codes[np.diff(runs) > 1], known)
+        spread = codes[np.add.reduceat(counted & U64(0xFFFFFFFF), runs[:-1]) > most]
+        kept = [(row | KNOWN)[contained(row | KNOWN, repeated)] for row in rows]
+        kept = [row ^ contained(row, spread).astype(np.uint32) for row in kept]
+        offsets = np.cumsum([0, *map(len, kept)])
+        return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "codes": lists(np.concatenate(kept).view(np.int32), offsets)})
+
+    return repeated_codes
 
 
 def contained(values: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -183,7 +215,9 @@ def send_segments(buckets: int, splitters: np.ndarray):
     """From a block and its repeated anchors, the segments to compare for each range of leading bytes.
 
     Of equal segments only the one with the smallest doc_id needs comparing; the
-    strings of the others repeat it. These travel without bytes, as decided.
+    strings of the others repeat it. These travel without bytes, as decided, and
+    to any bucket. Where an anchor's strings are spread, each is a segment with
+    its own hash in place of the anchor's.
     """
 
     def send(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -191,31 +225,40 @@ def send_segments(buckets: int, splitters: np.ndarray):
         found = Segments(texts_of(block))
         replied = [b << 32 | row.values.to_numpy().view(np.uint32).astype(np.int64)
                    for b, row in zip(replies["bucket"].to_pylist(), replies["codes"])]
+        replied = np.sort(np.concatenate([np.zeros(0, np.int64), *replied]))
         own, code = found.hash_places(buckets)
-        chosen = np.flatnonzero(contained(own << 32 | code, np.sort(np.concatenate([np.zeros(0, np.int64), *replied]))))
-        bucket = np.searchsorted(splitters, found.leading(chosen), "right")
+        keys = own << 32 | code
+        together, spread = np.flatnonzero(contained(keys, replied)), np.flatnonzero(contained(keys ^ 1, replied))
+        single = ranges(found.start[spread], found.count[spread])
+        hashes = found.string_hashes(single)
+        bucket = np.append(np.searchsorted(splitters, found.leading(together), "right"), hash_range(hashes, buckets))
         order = np.argsort(bucket, kind="stable")
-        chosen, bucket = chosen[order], bucket[order]
-        data = found.bytes_of(chosen)
-        doc_id = pc.fill_null(block["doc_id"], np.iinfo(np.int64).max).to_numpy()[found.text[chosen]]
+        bucket = bucket[order]
+        start = np.append(found.start[together], single)[order]
+        count = np.append(found.count[together], np.ones(len(single), np.int64))[order]
+        text = np.append(found.text[together], np.repeat(found.text[spread], found.count[spread]))[order]
+        anchor = np.append(found.anchor[together], hashes)[order]
+        data = found.bytes_of(start, count)
+        doc_id = pc.fill_null(block["doc_id"], np.iinfo(np.int64).max).to_numpy()[text]
         code = data.dictionary_encode().indices.to_numpy()
         least = np.full(len(code), np.iinfo(np.int64).max)
         np.minimum.at(least, code, doc_id)
         decided = doc_id > least[code]
+        number = block["block"][0].as_py() if len(block) else 0
+        bucket[decided] = number % buckets
         tables = []
         for part, is_decided in ((~decided, False), (decided, True)):
             key, offsets = grouped(bucket[part])
-            own = chosen[part]
             content = [None] * len(key)
             if not is_decided:
                 whole, at = binary_bytes(data.filter(pa.array(part)))
                 content = [pa.compress(whole[at[i] : at[j]].tobytes(), "zstd", asbytes=True) for i, j in zip(offsets, offsets[1:])]
             tables.append(pa.table({
-                "bucket": key, "block": np.full(len(key), block["block"][0].as_py() if len(block) else 0),
-                "anchor": lists(found.anchor[own].view(np.int64), offsets), "doc_id": lists(doc_id[part], offsets),
-                "text": lists(found.text[own].astype(np.int32), offsets),
-                "start": lists((found.start[own] - found.offsets[found.text[own]]).astype(np.int32), offsets),
-                "count": lists(found.count[own].astype(np.int32), offsets), "bytes": pa.array(content, pa.binary()),
+                "bucket": key, "block": np.full(len(key), number),
+                "anchor": lists(anchor[part].view(np.int64), offsets), "doc_id": lists(doc_id[part], offsets),
+                "text": lists(text[part].astype(np.int32), offsets),
+                "start": lists((start - found.offsets[text])[part].astype(np.int32), offsets),
+                "count": lists(count[part].astype(np.int32), offsets), "bytes": pa.array(content, pa.binary()),
             }))
         return pa.concat_tables(tables)
 
@@ -372,8 +415,8 @@ def cut_repeated_text(documents: DataFrame, whole_characters: bool = False) -> D
     placed = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     texts = placed.groupBy("block")
 
-    offered = texts.applyInArrow(offer_anchors(buckets), "bucket long, block long, codes array<int>")
-    repeated = offered.groupBy("bucket").applyInArrow(repeated_anchors, "block long, bucket long, codes array<int>")
+    offered = texts.applyInArrow(offer_anchors(buckets), "bucket long, block long, codes array<int>, segments array<int>")
+    repeated = offered.groupBy("bucket").applyInArrow(repeated_anchors(MOST_SEGMENTS), "block long, bucket long, codes array<int>")
     segments = texts.cogroup(repeated.groupBy("block")).applyInArrow(send_segments(buckets, splitters), SEGMENT_COLUMNS)
     covered = segments.groupBy("bucket").applyInArrow(
         compare_segments, "block long, text array<int>, start array<int>, end array<int>")

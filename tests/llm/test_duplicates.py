@@ -2,9 +2,13 @@
 
 import hashlib
 import re
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from shoplake.llm import repeated_text
 from shoplake.llm.components import connected_components
 from shoplake.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from shoplake.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -104,6 +108,22 @@ def test_repeated_text_matches_a_search_of_all_strings(documents):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == repeats_by_hand(texts)
 
 
+def test_strings_around_a_very_common_anchor_are_spread(documents, monkeypatch):
+    footer = "All rights to this page are reserved by its owners."
+    texts = [f"{sentence(i, 8)} {i * i} {footer}{i % 7} {sentence(i + 500, 8)}" for i in range(200)]
+    monkeypatch.setattr(repeated_text, "MOST_SEGMENTS", 20)
+    groups = Counter()
+    blocks = [pa.table({"doc_id": range(b, 200, 4), "text": texts[b::4], "block": [b] * 50}) for b in range(4)]
+    offered = pa.concat_tables(map(repeated_text.offer_anchors(1), blocks))
+    replies = repeated_text.repeated_anchors(repeated_text.MOST_SEGMENTS)(offered)
+    for b, block in enumerate(blocks):
+        sent = repeated_text.send_segments(1, np.zeros(0, np.int64))(block, replies.filter(pa.array(np.array(replies["block"]) == b)))
+        groups.update(a for row in sent.to_pylist() if row["bytes"] for a in row["anchor"])
+    assert 1 < max(groups.values()) <= 20
+    got = cut_repeated_text(documents(texts)).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == repeats_by_hand(texts)
+
+
 def test_documents_without_repeats_keep_whole_characters_and_columns(documents):
     accents = "é" * 40
     table = documents([(1, f"a{accents}b"), (2, f"è{accents}ç"), (3, None), (None, f"a{accents}b"), (2, "other")]).withColumn("kept", F.lit("k"))
