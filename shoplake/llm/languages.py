@@ -27,11 +27,13 @@ from shoplake.llm.sampling import class_sample, remainder
 from shoplake.llm.storage import read_table
 
 ROWS_PER_LANGUAGE = 300
-"""The model is fitted on about this many documents of each language."""
+"""The model is fitted on about this many documents of each language, or fewer if there are very many languages."""
 UNKNOWN = "und"
 FEATURES = 1 << 16
 LONGEST_NGRAM = 4
 WORDS_AT_ONCE = 2_000_000
+"""Words that are judged together with four languages or fewer; with more languages it is less."""
+LANGUAGES_AT_ONCE = 64
 EPOCHS, SEQUENCES, SEQUENCE_WORDS, RATE = 4, 512, 32, 0.2
 
 
@@ -40,7 +42,7 @@ def letters() -> re.Pattern:
     return re.compile(f"[{characters('L')}]+")
 
 
-def numbered_words(texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+def numbered_words(texts: pa.Array, at_once: float) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
     """Groups of whole texts: their distinct words, each text's words by number, and where each text begins."""
     numbers, found, size = defaultdict(), [], 0
     numbers.default_factory = numbers.__len__
@@ -51,7 +53,7 @@ def numbered_words(texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray, np.
     for text in texts:
         found.append(np.fromiter(map(numbers.__getitem__, letters().findall((text.as_py() or "").lower())), np.int32))
         size += len(found[-1])
-        if size > WORDS_AT_ONCE:
+        if size > at_once:
             yield group()
             numbers, found, size = defaultdict(), [], 0
             numbers.default_factory = numbers.__len__
@@ -89,7 +91,13 @@ class LanguageField:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         index, starts = word_features(words)
-        return np.add.reduceat(self.weights[index], starts) if words else np.zeros((0, len(self.languages)), np.float32)
+        return self.summed(index, starts) if words else np.zeros((0, len(self.languages)), np.float32)
+
+    def summed(self, index: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The sum of each word's weights, for a bounded number of words at once."""
+        bounds, step = np.append(starts, len(index)), max(1, WORDS_AT_ONCE // len(self.languages))
+        parts = [bounds[i : i + step + 1] for i in range(0, len(starts), step)]
+        return np.concatenate([np.add.reduceat(self.weights[index[at[0] : at[-1]]], at[:-1] - at[0]) for at in parts])
 
     def probabilities(self, scores: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each language for every word, and the expected number of each transition.
@@ -121,7 +129,7 @@ class LanguageField:
     def predict(self, texts: pa.Array) -> pa.Array:
         """{lang, score} of each text; UNKNOWN with 0 for a text without letters."""
         names, values = [], []
-        for words, numbers, starts in numbered_words(texts):
+        for words, numbers, starts in numbered_words(texts, WORDS_AT_ONCE * 4 // max(len(self.languages), 4)):
             share = np.zeros((len(starts) - 1, max(len(self.languages), 1)))
             if self.languages and len(numbers):
                 found, _ = self.probabilities(self.word_scores(words)[numbers], starts)
@@ -148,17 +156,18 @@ class LanguageField:
                 kinds, word = np.unique(numbers[at], return_inverse=True)
                 lengths = ends[kinds] - starts[kinds]
                 own = np.concatenate([index[starts[k] : ends[k]] for k in kinds])
-                scores = np.add.reduceat(self.weights[own], np.cumsum(lengths) - lengths)[word]
+                scores = self.summed(own, np.cumsum(lengths) - lengths)[word]
                 found, moves = self.probabilities(scores, bounds)
                 truth = np.eye(size)[labels[at]]
                 inner = np.setdiff1d(np.arange(1, len(at)), bounds)
                 moves = moves - truth[inner - 1].T @ truth[inner]
                 error = np.zeros((len(kinds), size))
                 np.add.at(error, word, found - truth)
-                error = np.repeat(error, lengths, axis=0)
-                slope = np.stack([np.bincount(own, error[:, i], FEATURES) for i in range(size)], axis=1) / len(at)
-                seen += slope**2
-                self.weights -= (RATE * slope / np.sqrt(seen)).astype(np.float32)
+                for first in range(0, size, LANGUAGES_AT_ONCE):
+                    part = slice(first, first + LANGUAGES_AT_ONCE)
+                    slope = np.stack([np.bincount(own, np.repeat(e, lengths), FEATURES) for e in error.T[part]], axis=1) / len(at)
+                    seen[:, part] += slope**2
+                    self.weights[:, part] -= (RATE * slope / np.sqrt(seen[:, part])).astype(np.float32)
                 seen_moves += (moves / len(at)) ** 2
                 self.transitions -= RATE * moves / len(at) / np.sqrt(seen_moves)
 
@@ -181,7 +190,7 @@ def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     languages, labels = np.unique(np.array(rows["lang"].to_pylist(), object).astype(str), return_inverse=True)
     field = LanguageField(languages.tolist(), np.zeros((FEATURES, len(languages)), np.float32), np.zeros((len(languages),) * 2))
     done = 0
-    for words, numbers, starts in numbered_words(rows["text"].chunk(0)) if len(rows) else ():
+    for words, numbers, starts in numbered_words(rows["text"].chunk(0), WORDS_AT_ONCE) if len(rows) else ():
         own = labels[done : done + len(starts) - 1]
         done += len(starts) - 1
         if len(numbers):
@@ -198,7 +207,7 @@ def fit_languages(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"),
                             F.col(lang_column).cast("string").alias("lang")).where(remainder("doc_id", 4) != 2)
-    chosen = rows.where(class_sample(rows, "doc_id", "lang", ROWS_PER_LANGUAGE)).select("text", "lang")
+    chosen = class_sample(rows, "doc_id", "lang", ROWS_PER_LANGUAGE).select("text", "lang")
     model = chosen.repartition(1).mapInArrow(fit_batches, MODEL_COLUMNS).first()
     if not model:
         return LanguageField([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))

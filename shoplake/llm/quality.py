@@ -155,7 +155,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
     ROWS_PER_CLASS, and fitted in one task. Without labels every score is near 0.5.
     """
     labels = labels.where("quality IN (0, 1)").where(remainder("doc_id", 5) != 0)
-    chosen = labels.where(class_sample(labels, "doc_id", "quality", ROWS_PER_CLASS))
+    chosen = class_sample(labels, "doc_id", "quality", ROWS_PER_CLASS)
     chosen = chosen.select(F.col("doc_id").alias("__id"), F.col("quality").cast("double").alias("label"))
     texts = documents.select(F.col(id_column).alias("__id"), F.col(text_column).cast("string").alias("text"))
     rows = texts.join(F.broadcast(chosen), "__id").select("text", "label")

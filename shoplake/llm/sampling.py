@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-MOST_CLASSES = 64
+MOST_ROWS = 19_200
+"""Rows of a sample over all classes; with very many classes each has fewer, but at least one."""
 
 
 def remainder(id_column: str, divisor: int) -> Column:
@@ -13,17 +15,16 @@ def remainder(id_column: str, divisor: int) -> Column:
     return F.crc32(F.col(id_column).cast("string")) % divisor
 
 
-def class_sample(rows: DataFrame, id_column: str, class_column: str, per_class: int) -> Column:
-    """A condition that holds for about `per_class` rows of each class, or all of them where there are fewer.
+def class_sample(rows: DataFrame, id_column: str, class_column: str, per_class: int) -> DataFrame:
+    """About `per_class` rows of each class, or all of them where there are fewer.
 
-    It draws by a hash of the id, so the same rows are chosen each time. Rows
-    without a class are never chosen, nor are those of classes rarer than the
-    MOST_CLASSES largest.
+    It draws by a hash of the id, so the same rows are chosen each time. Every
+    class is in the sample. Rows without a class are never chosen.
     """
-    sizes = rows.where(F.col(class_column).isNotNull()).groupBy(class_column).count()
-    sizes = sizes.orderBy(F.desc("count"), class_column).limit(MOST_CLASSES).collect()
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_column)), F.lit(1 << 30))
-    chosen = F.lit(False)
-    for name, size in sizes:
-        chosen |= F.col(class_column).eqNullSafe(F.lit(name)) & (draw < F.lit((1 << 30) * per_class // max(size, per_class)))
-    return chosen
+    sizes = rows.where(F.col(class_column).isNotNull()).groupBy(class_column).agg(F.count("*"), F.min(draw)).collect()
+    per_class = max(1, min(per_class, MOST_ROWS // max(len(sizes), 1)))
+    bounds = [(name, max((1 << 30) * per_class // max(size, per_class), least + 1)) for name, size, least in sizes]
+    schema = StructType().add("__class", rows.schema[class_column].dataType).add("__bound", LongType())
+    bounds = F.broadcast(rows.sparkSession.createDataFrame(bounds, schema))
+    return rows.join(bounds, F.col(class_column) == F.col("__class")).where(draw < F.col("__bound")).select(*rows.columns)
