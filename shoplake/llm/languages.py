@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.byte_pairs import characters
-from shoplake.llm.hashing import SHINGLE_FACTORS, U64, mix
+from shoplake.llm.hashing import SHINGLE_FACTORS, U64, mix, ranges
 from shoplake.llm.sampling import class_sample, remainder
 from shoplake.llm.storage import read_table
 
@@ -34,6 +34,7 @@ LONGEST_NGRAM = 4
 WORDS_AT_ONCE = 2_000_000
 """Words that are judged together with four languages or fewer; with more languages it is less."""
 LANGUAGES_AT_ONCE = 64
+FEATURED_AT_ONCE = 200_000
 EPOCHS, SEQUENCES, SEQUENCE_WORDS, RATE = 4, 512, 32, 0.2
 
 
@@ -63,6 +64,13 @@ def numbered_words(texts: pa.Array, at_once: float) -> Iterator[tuple[list[str],
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed features of all words in one array, and where each word's begin."""
+    parts = [features_of(words[i : i + FEATURED_AT_ONCE]) for i in range(0, max(len(words), 1), FEATURED_AT_ONCE)]
+    before = np.cumsum([0, *(len(index) for index, _ in parts)])
+    return np.concatenate([index for index, _ in parts]), np.concatenate([starts + n for (_, starts), n in zip(parts, before)])
+
+
+def features_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """word_features for a bounded number of words."""
     signs = np.frombuffer("".join(f"^{word}$" for word in words).encode("utf-32-le"), np.uint32).astype(U64) + U64(1)
     lengths = np.array([len(word) + 2 for word in words])
     ends = np.cumsum(lengths)
@@ -78,7 +86,7 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     entry = np.add.reduceat(mix(signs + (place.astype(U64) << U64(32))), ends - lengths)
     hashes, owners = np.concatenate([*hashes, mix(entry)]), np.concatenate([*owners, np.arange(len(words))])
     order = np.argsort(owners, kind="stable")
-    return (hashes[order] % U64(FEATURES)).astype(np.int64), np.searchsorted(owners[order], np.arange(len(words)))
+    return (hashes[order] % U64(FEATURES)).astype(np.int32), np.searchsorted(owners[order], np.arange(len(words)))
 
 
 @dataclass
@@ -177,7 +185,7 @@ def code_switched(numbers: np.ndarray, starts: np.ndarray, labels: np.ndarray) -
     rng = np.random.default_rng(0)
     cuts = np.unique(np.concatenate([starts, rng.integers(0, len(numbers) + 1, len(numbers) // 12)]))
     order = rng.permutation(len(cuts) - 1)
-    at = np.concatenate([np.zeros(0, np.int64), *(np.arange(cuts[i], cuts[i + 1]) for i in order)])
+    at = ranges(cuts[:-1][order], np.diff(cuts)[order])
     return numbers[at], np.repeat(labels, np.diff(starts))[at]
 
 
@@ -186,15 +194,13 @@ MODEL_COLUMNS = "languages array<string>, weights binary, transitions binary"
 
 def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A fitted field as one row of MODEL_COLUMNS, from all rows of (text, lang)."""
-    rows = pa.Table.from_batches(list(batches), pa.schema({"text": pa.string(), "lang": pa.string()})).sort_by("lang").combine_chunks()
+    rows = pa.Table.from_batches(list(batches), pa.schema({"text": pa.string(), "lang": pa.string()})).sort_by([("lang", "ascending"), ("text", "ascending")]).combine_chunks()
     languages, labels = np.unique(np.array(rows["lang"].to_pylist(), object).astype(str), return_inverse=True)
     field = LanguageField(languages.tolist(), np.zeros((FEATURES, len(languages)), np.float32), np.zeros((len(languages),) * 2))
-    done = 0
-    for words, numbers, starts in numbered_words(rows["text"].chunk(0), WORDS_AT_ONCE) if len(rows) else ():
-        own = labels[done : done + len(starts) - 1]
-        done += len(starts) - 1
+    # One group: languages are only told apart if they are fitted together.
+    for words, numbers, starts in numbered_words(rows["text"].chunk(0), np.inf) if len(rows) else ():
         if len(numbers):
-            field.fit(words, *code_switched(numbers, starts, own))
+            field.fit(words, *code_switched(numbers, starts, labels))
     yield pa.record_batch({"languages": pa.array([field.languages], pa.list_(pa.string())),
                            "weights": pa.array([field.weights.tobytes()]), "transitions": pa.array([field.transitions.tobytes()])})
 
