@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
-"""Texts are hashed in chunks of about this many bytes, which bounds the memory of a task."""
+"""Texts are taken in chunks of about this many bytes, which bounds the memory of a task."""
+SLICE_BYTES = 1 << 19
+"""Bytes are hashed in slices of this length, however long a text is."""
 
 U64 = np.uint64
 BASE = U64(0x9E3779B97F4A7C15)
@@ -40,14 +42,14 @@ LOWER_CODES = BYTE_CODES[LOWER]
 
 
 class Powers:
-    """Powers of the hash base and of its inverse, grown as longer chunks come."""
+    """Powers of the hash base and of its inverse, as many as one slice needs."""
 
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, U64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, CHUNK_BYTES + 1)
+            size = max(n, SLICE_BYTES + 100)
             for name, base in (("up", BASE), ("down", INVERSE)):
                 powers = np.full(size, base, U64)
                 powers[0] = 1
@@ -76,40 +78,69 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about `size` bytes each; a longer text is a range of its own."""
-    _, offsets = text_bytes(texts)
-    start = 0
-    while start < len(texts):
+def parts(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring items with about `size` bytes each; a longer item is a range of its own."""
+    start, n = 0, len(offsets) - 1
+    while start < n:
         end = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
-        end = min(max(end, start + 1), len(texts))
+        end = min(max(end, start + 1), n)
         yield start, end
         start = end
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about `size` bytes each; a longer text is a range of its own."""
+    return parts(text_bytes(texts)[1], size)
+
+
+def counted(group: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each text belong to a group, given as 256 flags."""
+    before, total = np.zeros(len(offsets), np.int64), 0
+    for a in range(0, len(data), SLICE_BYTES):
+        sums = np.cumsum(group[data[a : a + SLICE_BYTES]])
+        first, last = np.searchsorted(offsets, [a, a + len(sums)], "right")
+        before[first:last] = total + sums[offsets[first:last] - a - 1]
+        total += sums[-1]
+    return np.diff(before)
+
+
+def word_pieces(data: np.ndarray, offsets: np.ndarray, a: int, b: int, codes: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, length and hash sum of each word, or part of one, within the bytes from a to b."""
+    inside = ~separators[data[a:b]]
+    edge = np.zeros(b - a + 1, bool)
+    first, last = np.searchsorted(offsets, [a, b])
+    edge[offsets[first:last] - a] = True
+    edge[[0, -1]] = True
+    starts = np.flatnonzero(inside & (edge[:-1] | ~np.append(False, inside[:-1])))
+    ends = np.flatnonzero(inside & (edge[1:] | ~np.append(inside[1:], False))) + 1
+    up, down = POWERS.upto(b - a + 1)
+    sums = np.zeros(b - a + 1, U64)
+    np.cumsum(codes[data[a:b]] * up[:-1], out=sums[1:])
+    return starts + a, ends - starts, (sums[ends] - sums[starts]) * down[starts]
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """One 64-bit hash per word, in text order, and the offsets of each text's words among them.
 
-    Words are maximal runs of bytes other than white space; with fold_case the
-    letters A-Z count as a-z.
+    Words are maximal runs of bytes other than the separators; with fold_case
+    the letters A-Z count as a-z. A word that goes on in the next slice is put
+    together from its pieces.
     """
-    n = len(data)
-    inside = np.zeros(n + 1, bool)
-    np.logical_not(SPACE[data], out=inside[:n])
-    begins = inside[:n].copy()
-    begins[1:] &= ~inside[: n - 1]
-    firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
-    begins[firsts] = inside[firsts]
-    starts = np.flatnonzero(begins)
-    cuts = np.zeros(n + 1, bool)
-    cuts[offsets] = True
-    last = inside[:n] & (~inside[1:] | cuts[1:])
-    ends = np.flatnonzero(last) + 1
-    up, down = POWERS.upto(n + 1)
-    sums = np.zeros(n + 1, U64)
-    np.cumsum((LOWER_CODES if fold_case else BYTE_CODES)[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64))
-    return hashes, np.searchsorted(starts, offsets)
+    codes = LOWER_CODES if fold_case else BYTE_CODES
+    found = [word_pieces(data, offsets, a, min(a + SLICE_BYTES, len(data)), codes, separators) for a in range(0, len(data), SLICE_BYTES)]
+    if not found:
+        return np.zeros(0, U64), np.zeros(len(offsets), np.int64)
+    starts, lengths, sums = map(np.concatenate, zip(*found))
+    at_edge = np.flatnonzero((starts % SLICE_BYTES == 0) & (starts > 0))
+    continued = [i for i in at_edge if i and starts[i - 1] + lengths[i - 1] == starts[i] and starts[i] not in offsets]
+    whole = np.ones(len(starts), bool)
+    whole[continued] = False
+    for i in continued:
+        word = i - 1 if whole[i - 1] else word
+        sums[[word]] += U64(pow(int(BASE), int(lengths[word]), 1 << 64)) * sums[[i]]
+        lengths[word] += lengths[i]
+    starts = starts[whole]
+    return mix(sums[whole] + lengths[whole].astype(U64)), np.searchsorted(starts, offsets)
 
 
 SHINGLE_FACTORS = mix(np.arange(1, 65, dtype=U64)) | U64(1)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.hashing import U64, chunks, hashed_words, text_bytes
+from shoplake.llm.hashing import U64, chunks, counted, hashed_words, text_bytes
 from shoplake.llm.sampling import class_sample, remainder
 from shoplake.llm.storage import read_table
 
@@ -63,7 +63,7 @@ def features(texts: pa.Array) -> Features:
         data, offsets = text_bytes(texts[first:last])
         words, at = hashed_words(data, offsets)
         words = (words % U64(WORD_FEATURES)).astype(np.int64)
-        count = lambda group: np.diff(np.append(0, np.cumsum(group[data]))[offsets])
+        count = lambda group: counted(group, data, offsets)
         size, letters, n_words = np.diff(offsets), count(LETTERS), np.diff(at)
         share = lambda part, whole: part / np.maximum(whole, 1)
         distinct, top = np.zeros(last - first), np.zeros(last - first)

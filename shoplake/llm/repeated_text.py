@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.hashing import BASE, BYTE_CODES, POWERS, U64, mix, ranges, text_bytes
+from shoplake.llm.hashing import BASE, BYTE_CODES, POWERS, SLICE_BYTES, U64, mix, parts, ranges, text_bytes
 from shoplake.llm.storage import read_table
 
 LENGTH = 50
@@ -41,7 +41,6 @@ STARTS = LENGTH - ANCHOR + 1
 """Places in a string of LENGTH bytes where its anchor can begin."""
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 64 << 20
-SLICE_BYTES = 1 << 19
 SAMPLED_DOCUMENTS = 2000
 STRINGS_AT_ONCE = 200_000
 MOST_SEGMENTS = 50_000
@@ -104,7 +103,11 @@ class Segments:
     def bytes_of(self, start: np.ndarray, count: np.ndarray) -> pa.Array:
         """The text of segments, from the first byte of their first string to the last of their last."""
         lengths = count + LENGTH - 1
-        return binary_array(self.data[ranges(start, lengths)], np.append(0, np.cumsum(lengths)))
+        offsets = np.append(0, np.cumsum(lengths))
+        copied = np.empty(offsets[-1], np.uint8)
+        for a, b in parts(offsets, SLICE_BYTES):
+            copied[offsets[a] : offsets[b]] = self.data[ranges(start[a:b], lengths[a:b])]
+        return binary_array(copied, offsets)
 
     def string_hashes(self, start: np.ndarray) -> np.ndarray:
         """A hash of each 50-byte string that begins at these places."""
