@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.hashing import BASE, BYTE_CODES, POWERS, SLICE_BYTES, U64, mix, parts, ranges, text_bytes
+from shoplake.llm.hashing import BASE, BYTE_CODES, POWERS, SLICE_BYTES, U64, contained, mix, parts, ranges, text_bytes
 from shoplake.llm.storage import read_table
 
 LENGTH = 50
@@ -203,13 +203,6 @@ def repeated_anchors(most: int):
     return repeated_codes
 
 
-def contained(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Which values occur in a sorted array."""
-    if not len(among):
-        return np.zeros(len(values), bool)
-    return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
-
-
 SEGMENT_COLUMNS = """bucket long, block long, anchor array<long>, doc_id array<long>, text array<int>, start array<int>,
     count array<int>, bytes binary"""
 
