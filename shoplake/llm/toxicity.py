@@ -37,6 +37,8 @@ VOTE_POWER, PRIOR_WEIGHT = 4, 0.5
 """The nearest example's vote weighs its similarity, and the weight of the others falls with this power of theirs; the
 general share of toxic documents weighs PRIOR_WEIGHT."""
 
+SCORED_BY_A_TASK = 10_000
+
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 FOUND = StructType().add("words", ArrayType(IntegerType())).add("times", ArrayType(IntegerType()))
 NEIGHBOUR = StructType().add("doc_id", "long").add("similarity", "double").add("toxic", "integer")
@@ -97,6 +99,24 @@ def found_words(text: Column, vocabulary: np.ndarray) -> Column:
     return find(text)
 
 
+def document_frequency(found: DataFrame, n_words: int) -> np.ndarray:
+    """In how many rows of found_words each word of the vocabulary is."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_words, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column("words").flatten().to_numpy(), minlength=n_words)
+        held = np.flatnonzero(counts)
+        yield pa.record_batch({"word": held, "count": counts[held]})
+
+    # One row for each word of the vocabulary, which the bounded examples limit.
+    rows = found.select("found.words").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count")).collect()
+    frequency = np.zeros(n_words)
+    for word, total in rows:
+        frequency[word] = total
+    return frequency
+
+
 def rising(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct x in order and, for each, the mean of y under the best fit that never falls."""
     x, group = np.unique(x, return_inverse=True)
@@ -199,7 +219,13 @@ def scored(found: Column, examples: Examples) -> Column:
     def score(found: pa.Array) -> pa.Array:
         words, times = found.field("words"), found.field("times")
         offsets, words, times = words.offsets.to_numpy(), words.values.to_numpy().astype(np.int64), times.values.to_numpy()
-        rows = [examples.score(words[a:b], times[a:b]) for a, b in zip(offsets, offsets[1:])]
+        alike: dict[bytes, dict] = {}
+        rows = []
+        for a, b in zip(offsets, offsets[1:]):
+            key = words[a:b].tobytes() + times[a:b].tobytes()
+            if key not in alike:
+                alike[key] = examples.score(words[a:b], times[a:b])
+            rows.append(alike[key])
         return pa.array(rows, pa.struct({"score": pa.float64(), "evidence": pa.list_(neighbour)}))
 
     return score(found)
@@ -234,12 +260,11 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
     vocabulary = np.unique(np.concatenate([np.zeros(0, U64), *hashes]))
 
     found = stored(texts.select("doc_id", found_words(F.col("text"), vocabulary).alias("found")), "telling_words")
-    # One row for each word of the vocabulary, which the bounded examples limit.
-    counts = found.select(F.explode("found.words").alias("word")).groupBy("word").count().collect()
-    frequency = np.zeros(len(vocabulary))
-    frequency[[row["word"] for row in counts]] = [row["count"] for row in counts]
+    frequency, n_documents = document_frequency(found, len(vocabulary)), found.count()
     numbered = [(row.doc_id, row.toxic, np.searchsorted(vocabulary, words), row.times) for row, words in zip(rows, hashes)]
-    examples = Examples(numbered, frequency, found.count(), share)
+    examples = Examples(numbered, frequency, n_documents, share)
+    # The stored words are small: left as read, few tasks would compare very many documents.
+    found = found.repartition(n_documents // SCORED_BY_A_TASK + 1)
     return found.select("doc_id", scored(F.col("found"), examples).alias("made")).select("doc_id", "made.*")
 
 
