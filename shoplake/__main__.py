@@ -102,9 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     compact = sub.add_parser("compact", help="merge partial rollup rows in place")
     compact.add_argument("--rollup", required=True)
 
-    compact_stream = sub.add_parser("compact-stream", help="merge a stream's committed partial rollup rows into a new folder")
+    compact_stream = sub.add_parser("compact-stream", help="merge the committed batches of a rollup that a stream feeds")
     compact_stream.add_argument("--store", required=True)
-    compact_stream.add_argument("--target", required=True, help="new folder for the compacted rollup")
     return p
 
 
@@ -174,7 +173,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     if args.command == "compact-stream":
-        print(compact_partials(spark, args.store, args.target))
+        print(f"merged {compact_partials(spark, args.store)} batches")
         return 0
     return 2
 

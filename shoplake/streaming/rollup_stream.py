@@ -1,20 +1,24 @@
 """Incremental rollup: each micro-batch of facts appends its own partial rollup rows.
 
-Partial rows are written per stream and batch id under
-``stream=<id>/batch_id=<id>/event_date=<day>/`` with dynamic partition
-overwrite.  ``foreachBatch`` is at-least-once: a batch replayed after a failure
-rewrites exactly its own folders, so it is never counted twice.  The stream id
-is derived from the checkpoint location, because batch ids restart at 0 under
-a new checkpoint: a new stream never overwrites an older stream's batches.
-Readers merge all partial rows (sketch union, sums), which is correct for any
-split of the facts into batches, and can read while batches are being
-appended: a batch's folders appear when its write commits.  Compaction writes
-the committed batches to a separate folder with a per-stream watermark.
+A batch is written as one file under ``batches/stream=<id>/batch_id=<id>/``, which
+appears whole when its write commits. ``foreachBatch`` is at-least-once: a batch
+that is delivered again finds its file and is not written twice. The stream id is
+derived from the checkpoint location, because batch ids restart at 0 under a new
+checkpoint.
+
+Compaction merges the rows of all committed batches with those it merged before,
+into a new folder under ``merged/``. A version then names this folder and, for each
+stream, the last batch that is in it. Readers take the merged rows and the batches
+after it, so they see each batch once at any moment, while the stream goes on.
+Merged batches are never read again; ``retired_folders`` lists them for the
+storage's owner, who may remove them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +27,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from shoplake.operators.rollup import build_rollup, compact_rollup
+from shoplake.sources.versions import current_version, files_at, publish_version
 from shoplake.sources.warehouse import read_rollup, replace_rollup
 from shoplake.streaming.triggers import DEFAULT_TRIGGER, with_trigger
 
 PARTIAL_SCHEMA = T.StructType(
     ROLLUP_SCHEMA.fields + [T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType())]
 )
+MERGED = T.StructType([
+    T.StructField("folder", T.StringType()), T.StructField("stream", T.StringType()), T.StructField("through_batch", T.LongType()),
+])
 
 
 def stream_id(checkpoint: str) -> str:
@@ -37,22 +45,25 @@ def stream_id(checkpoint: str) -> str:
 
 
 def append_partial_rollup(facts: DataFrame, store: str, batch_id: int, stream: str = "batch") -> None:
-    """Write the partial rollup of one batch of facts as (stream, batch_id), replacing a replay."""
-    partial = build_rollup(facts).select(
-        *ROLLUP_COLUMNS, F.lit(stream).alias("stream"), F.lit(batch_id).cast("long").alias("batch_id")
-    )
-    (
-        partial.repartition("event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("stream", "batch_id", "event_date")
-        .parquet(store)
-    )
+    """Write the partial rollup of one batch of facts as (stream, batch_id), unless it is there already."""
+    folder = f"{store}/batches/stream={stream}/batch_id={batch_id}"
+    if not files_at(facts.sparkSession, folder):
+        # One row per day and category of the batch: one file holds them, and so commits them together.
+        build_rollup(facts).repartition(1).write.mode("overwrite").parquet(folder)
+
+
+def newer_batches(spark: SparkSession, store: str, merged: list) -> DataFrame:
+    """The partial rows of the committed batches that are not merged yet; the folders of the others are not read."""
+    batches = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{store}/batches")
+    covered = [(F.col("stream") == row.stream) & (F.col("batch_id") <= row.through_batch) for row in merged]
+    return batches.where(~reduce(lambda a, b: a | b, covered, F.lit(False)))
 
 
 def read_partial_rollup(spark: SparkSession, store: str) -> DataFrame:
-    """All partial rollup rows of the store (unmerged), in the rollup's columns."""
-    return spark.read.schema(PARTIAL_SCHEMA).parquet(store).select(*ROLLUP_COLUMNS)
+    """The rollup as it is now, in the rollup's columns: merged rows and those of the batches after them."""
+    _, merged = current_version(spark, f"{store}/versions", MERGED)
+    rows = newer_batches(spark, store, merged).select(*ROLLUP_COLUMNS)
+    return read_rollup(spark, merged[0].folder).unionByName(rows) if merged else rows
 
 
 def start_rollup_stream(facts: DataFrame, store: str, checkpoint: str,
@@ -80,36 +91,37 @@ def summary_input(lake_rows: DataFrame) -> DataFrame:
     )
 
 
-def compact_partials(spark: SparkSession, store: str, target: str) -> str:
-    """Merge the committed partial rows of ``store`` into one row per key, written to the new folder ``target``.
+def compact_partials(spark: SparkSession, store: str) -> int:
+    """Merge all committed batches into one row per (event_date, category); returns how many batches were merged.
 
-    ``target/rows`` holds the merged rollup and ``target/through`` the last
-    batch id merged for each stream.  A stream's newest batch may still be
-    committing (its day folders appear one by one), so only the batches before
-    it are merged; batches run one after another, so those are complete.
-    Nothing in ``store`` is changed: readers of the compacted rollup add the
-    partial rows of later batches (see ``read_compacted_rollup``), so batches
-    appended or replayed afterwards are never counted twice.  Both parts come
-    from one listing of the store.  Switch readers to ``target`` once this
-    returns.
+    Only batches since the last compaction and its merged rows are read. A batch
+    is complete once it can be listed, and batches run one after another, so all
+    up to the last one listed are covered. Streams may append meanwhile. Without
+    new batches nothing changes.
     """
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(store)
-    through = partials.groupBy("stream").agg((F.max("batch_id") - 1).alias("through_batch"))
-    covered = partials.join(F.broadcast(through), "stream").where(F.col("batch_id") <= F.col("through_batch"))
-    replace_rollup(compact_rollup(covered.select(*ROLLUP_COLUMNS)), f"{target}/rows")
-    through.write.mode("overwrite").parquet(f"{target}/through")
-    return target
-
-
-def read_compacted_rollup(spark: SparkSession, store: str, target: str) -> DataFrame:
-    """Rollup rows of a compaction plus the partial rows of batches after it, per stream.
-
-    The per-stream table has one row per stream, so it is broadcast.
-    """
-    rows = read_rollup(spark, f"{target}/rows")
-    through = spark.read.schema("stream string, through_batch bigint").parquet(f"{target}/through")
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(store)
-    newer = partials.join(F.broadcast(through), "stream", "left").where(
-        F.col("through_batch").isNull() | (F.col("batch_id") > F.col("through_batch"))
-    )
-    return rows.unionByName(newer.select(*ROLLUP_COLUMNS))
+    _, merged = current_version(spark, f"{store}/versions", MERGED)
+    batches = newer_batches(spark, store, merged)
+    # The listing made for these rows is the one they are counted and merged from.
+    found = batches.select("stream", "batch_id").distinct().groupBy("stream").agg(F.max("batch_id"), F.count("*")).collect()
+    if not found:
+        return 0
+    rows = batches.select(*ROLLUP_COLUMNS)
+    folder = f"{store}/merged/{uuid.uuid4().hex}"
+    replace_rollup(compact_rollup(read_rollup(spark, merged[0].folder).unionByName(rows) if merged else rows), folder)
+    through = {row.stream: row.through_batch for row in merged} | {stream: last for stream, last, _ in found}
+    publish_version(spark, f"{store}/versions", MERGED, [(folder, *item) for item in through.items()])
+    return sum(count for *_, count in found)
+
+
+def retired_folders(spark: SparkSession, store: str) -> list[str]:
+    """Folders of merged batches and of older merges, which no reader of the current version opens."""
+    _, merged = current_version(spark, f"{store}/versions", MERGED)
+    through = {row.stream: row.through_batch for row in merged}
+    retired = set()
+    for path in files_at(spark, f"{store}/batches"):
+        folder = path.rsplit("/", 1)[0]
+        stream, batch_id = (part.split("=", 1)[1] for part in folder.rsplit("/", 2)[1:])
+        if int(batch_id) <= through.get(stream, -1):
+            retired.add(folder)
+    merges = {path.split("/event_date=")[0] for path in files_at(spark, f"{store}/merged")}
+    return sorted(retired | {folder for folder in merges if not merged or not merged[0].folder.endswith(folder.rsplit("/", 1)[1])})

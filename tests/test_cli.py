@@ -46,14 +46,14 @@ def test_reports_on_stored_tables(spark, workdir, capsys):
 
 
 def test_compact_stream(spark, workdir, capsys):
-    from shoplake.streaming.rollup_stream import append_partial_rollup, read_compacted_rollup, read_partial_rollup
+    from shoplake.streaming.rollup_stream import append_partial_rollup, read_partial_rollup
     from shoplake.operators import metrics
 
     facts = golden_facts(spark)
     store = f"{workdir}/partials"
     append_partial_rollup(facts.where("event_date = '2026-10-05'"), store, 0, "s")
     append_partial_rollup(facts.where("event_date <> '2026-10-05'"), store, 1, "s")
-    assert main(["compact-stream", "--store", store, "--target", f"{workdir}/compacted"]) == 0
-    assert capsys.readouterr().out.strip() == f"{workdir}/compacted"
-    got = metrics.daily_summary(read_compacted_rollup(spark, store, f"{workdir}/compacted")).collect()
-    assert [tuple(r) for r in got] == [tuple(r) for r in metrics.daily_summary(read_partial_rollup(spark, store)).collect()]
+    want = [tuple(r) for r in metrics.daily_summary(read_partial_rollup(spark, store)).collect()]
+    assert main(["compact-stream", "--store", store]) == 0
+    assert capsys.readouterr().out.strip() == "merged 2 batches"
+    assert [tuple(r) for r in metrics.daily_summary(read_partial_rollup(spark, store)).collect()] == want

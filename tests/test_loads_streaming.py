@@ -217,23 +217,47 @@ def test_new_rollup_stream_does_not_overwrite_an_older_one(spark, workdir):
 
 
 def test_compacting_a_stream_rollup_counts_no_batch_twice(spark, workdir):
-    from shoplake.streaming.rollup_stream import compact_partials, read_compacted_rollup
+    from shoplake.streaming.rollup_stream import compact_partials, retired_folders
 
     facts = golden_facts(spark)
     store = f"{workdir}/partials"
     parts = [facts.where(F.col("event_id").isin(ids)) for ids in (["e01", "e05", "e09"], ["e02", "e03", "e08"],
                                                                    ["e04", "e06", "e07"])]
+    summary = lambda rollup: [tuple(r) for r in metrics.daily_summary(rollup).collect()]
     append_partial_rollup(parts[0], store, 0, "s1")
     append_partial_rollup(parts[0].limit(0), store, 1, "s1")
     append_partial_rollup(parts[1], store, 2, "s1")
-    target = compact_partials(spark, store, f"{workdir}/compacted-1")
-    compacted = read_rollup(spark, f"{target}/rows")
-    assert compacted.count() == compacted.select("event_date", "category").distinct().count() > 0
-    assert spark.read.parquet(f"{target}/through").collect()[0].through_batch == 1
+    before = read_partial_rollup(spark, store)
+    stored = before.count()
+    assert compact_partials(spark, store) == 2  # the batch without rows needs no merging
+    merged = read_partial_rollup(spark, store)
+    assert merged.count() == merged.select("event_date", "category").distinct().count() < stored
+    assert summary(before) == summary(merged)
+    assert len(retired_folders(spark, store)) == 3
     append_partial_rollup(parts[1], store, 2, "s1")
     append_partial_rollup(parts[2], store, 0, "s2")
-    want = [tuple(r) for r in metrics.daily_summary(build_rollup(facts)).collect()]
-    assert [tuple(r) for r in metrics.daily_summary(read_partial_rollup(spark, store)).collect()] == want
-    assert [tuple(r) for r in metrics.daily_summary(read_compacted_rollup(spark, store, target)).collect()] == want
-    again = compact_partials(spark, store, f"{workdir}/compacted-2")
-    assert [tuple(r) for r in metrics.daily_summary(read_compacted_rollup(spark, store, again)).collect()] == want
+    want = summary(build_rollup(facts))
+    assert summary(read_partial_rollup(spark, store)) == want
+    assert compact_partials(spark, store) == 1 and compact_partials(spark, store) == 0
+    assert summary(read_partial_rollup(spark, store)) == want
+    assert read_partial_rollup(spark, store).count() == build_rollup(facts).count()
+
+
+def test_an_interrupted_compaction_changes_nothing(spark, workdir, monkeypatch):
+    from shoplake.streaming import rollup_stream
+
+    facts, store = golden_facts(spark), f"{workdir}/partials"
+    for batch in range(3):
+        append_partial_rollup(facts.where(F.col("product_id") % 3 == batch), store, batch)
+    stored = read_partial_rollup(spark, store).count()
+
+    def die(*_):
+        raise RuntimeError("the job dies before it publishes")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(rollup_stream, "publish_version", die)
+        with pytest.raises(RuntimeError):
+            rollup_stream.compact_partials(spark, store)
+    assert read_partial_rollup(spark, store).count() == stored
+    assert rollup_stream.compact_partials(spark, store) == 3
+    assert read_partial_rollup(spark, store).count() == build_rollup(facts).count()
