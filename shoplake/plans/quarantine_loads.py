@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.columns import is_known_type
 from shoplake.functions.schemas import LAKE_COLUMNS
-from shoplake.functions.session import run_folder
+from shoplake.functions.session import now_seconds, run_folder
 from shoplake.operators import metrics
 from shoplake.operators.quality import PRICE_LIMIT
-from shoplake.plans.loads import LoadOutcome, load_days
+from shoplake.operators.rollup import build_rollup
+from shoplake.plans.loads import LoadCheck, LoadCheckFailed, amplified_facts, loaded_counts
 from shoplake.plans.topic_reports import DECODED_RECORDS_SQL
+from shoplake.sources.day_versions import Warehouse
 from shoplake.sources.lake import read_lake, write_lake
 from shoplake.sources.tables import read_lake_table, stream_messages
-from shoplake.sources.warehouse import read_facts, read_rollup
+from shoplake.sources.warehouse import read_facts, write_facts, write_rollup
 from shoplake.streaming.ingest import IngestLayout, run_ingest, wait_all
 from shoplake.streaming.triggers import AVAILABLE_NOW
 
@@ -29,24 +34,67 @@ def faulty_columns() -> Column:
     return F.array_compact(F.array(*(F.when(fault, F.lit(name)) for name, fault in faults.items())))
 
 
-def load_with_quarantine(lake: DataFrame, facts_path: str, rollup_path: str, quarantine_path: str,
-                         multiplier: int = 10, user_step: int = 1000) -> LoadOutcome:
-    """Load all loadable rows of every lake day in one job; the others go to a quarantine table with their reasons.
+class StagedLoad:
+    """A load of lake days into a warehouse, in steps that readers see only once it is published.
+
+    ``write_facts`` stores the facts and the rows set aside, ``write_rollup`` rolls
+    up the facts just written, ``publish`` compares the counts and then switches
+    the days over. Stopped after any step, a load leaves every day as it was.
+    """
 
-    Running it again replaces the loaded days and the quarantine.
+    def __init__(self, lake: DataFrame, warehouse: Warehouse, multiplier: int = 10, user_step: int = 1000) -> None:
+        self.warehouse, self.load = warehouse, warehouse.new_load()
+        self.judged = lake.withColumn("reasons", faulty_columns())
+        self.multiplier, self.user_step = max(multiplier, 1), user_step
+
+    def path(self, table: str) -> str:
+        return self.warehouse.folder(table, self.load)
+
+    def write_facts(self) -> None:
+        self.judged.where(F.size("reasons") > 0).write.partitionBy("event_date").parquet(self.path("set_aside"))
+        loadable = self.judged.where(F.size("reasons") == 0).drop("reasons")
+        write_facts(amplified_facts(loadable, self.multiplier, self.user_step, now_seconds()), self.path("facts"), in_ranges=True)
+
+    def write_rollup(self) -> None:
+        write_rollup(build_rollup(read_facts(self.warehouse.spark, self.path("facts"))), self.path("rollup"))
+
+    def publish(self, days: list[date | None] | None = None) -> list[LoadCheck]:
+        """Check the stored rows against the lake's, then make them valid for ``days``, by default for all days there are.
+
+        Days without loadable rows have no facts and no rollup rows then. Raises
+        LoadCheckFailed, and publishes nothing, if rows were lost or doubled.
+        """
+        loadable = F.size("reasons") == 0
+        status = self.judged.groupBy("event_date").agg(F.count_if(loadable).alias("rows"), F.count_if(loadable & is_known_type()).alias("counted")).collect()
+        with_rows = {row.event_date: row for row in status if row["rows"]}
+        counts = loaded_counts(self.warehouse.spark, self.path("facts"), self.path("rollup"), list(with_rows))
+        checks = [LoadCheck(day, row["rows"] * self.multiplier, counts.get(("facts", day), 0), counts.get(("rollup", day), 0)) for day, row in sorted(with_rows.items())]
+        wrong = [str(c.event_date) for c in checks if c.expected != c.loaded or c.in_agg != with_rows[c.event_date]["counted"] * self.multiplier]
+        if wrong:
+            raise LoadCheckFailed(f"rows were lost or doubled on {', '.join(wrong)}", checks)
+        others = {} if days is None else {day: load for day, load in self.warehouse.valid_loads().items() if day not in days}
+        self.warehouse.publish(others | {row.event_date: self.load for row in status})
+        return checks
+
+
+def load_with_quarantine(lake: DataFrame, warehouse: Warehouse, days: list[date | None] | None = None,
+                         multiplier: int = 10, user_step: int = 1000) -> list[LoadCheck]:
+    """Load all loadable rows of every lake day in one job; the others are set aside with their reasons.
+
+    ``lake`` is the whole lake, or the rows of ``days`` if only these are to be
+    replaced. Running it again replaces the days' facts, rollup and set-aside rows.
     """
-    judged = lake.withColumn("reasons", faulty_columns())
-    judged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    loadable = judged.where(F.size("reasons") == 0).drop("reasons")
-    days = [r.event_date for r in loadable.select("event_date").distinct().collect()]
-    return load_days(loadable, facts_path, rollup_path, days, multiplier, user_step, verify=False)
+    load = StagedLoad(lake, warehouse, multiplier, user_step)
+    load.write_facts()
+    load.write_rollup()
+    return load.publish(days)
 
 
 def run_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load every lake day tenfold and return the rows set aside, each with the columns at fault."""
-    base = run_folder(spark, "load_with_quarantine")
-    load_with_quarantine(read_lake_table(spark, folder), f"{base}/facts", f"{base}/rollup", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine")
+    warehouse = Warehouse(spark, run_folder(spark, "load_with_quarantine"))
+    load_with_quarantine(read_lake_table(spark, folder), warehouse)
+    return warehouse.read("set_aside")
 
 
 def distinct_events(lake: DataFrame) -> DataFrame:
@@ -79,10 +127,10 @@ def run_topic_to_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the topic, load every day tenfold with a quarantine, and report and reconcile each day."""
     layout = IngestLayout(run_folder(spark, "topic_to_metrics"))
     wait_all(run_ingest(stream_messages(spark, folder), layout, AVAILABLE_NOW, quarantine=False))
-    paths = [f"{layout.base}/{name}" for name in ("facts", "rollup", "set_aside")]
+    warehouse = Warehouse(spark, f"{layout.base}/warehouse")
     lake = read_lake(spark, layout.lake)
-    load_with_quarantine(lake, *paths)
-    return stage_report(lake, read_facts(spark, paths[0]), read_rollup(spark, paths[1]), spark.read.parquet(paths[2]))
+    load_with_quarantine(lake, warehouse)
+    return stage_report(lake, *warehouse.read("facts", "rollup", "set_aside"))
 
 
 FAULTS_SQL = """list_filter([
