@@ -88,11 +88,11 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield shingles(words[offsets[i] : offsets[i + 1]], SHINGLE_WORDS)
 
 
-SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
+SIGNATURE_SCHEMA = "doc_id long, text_hash long, n_shingles long, set_high long, set_low long, bands array<long>"
 
 
 def sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, 128-bit set digest and band keys of each document of (doc_id, text)."""
+    """Set size, 128-bit set digest and band keys of each document of (doc_id, text_hash, text)."""
     for batch in batches:
         sizes, digests, bands = [], [], []
         for items in shingle_sets(batch.column("text")):
@@ -103,14 +103,14 @@ def sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.cumsum([0, *map(len, bands)]).astype(np.int32)
         keys = np.concatenate([*bands, np.zeros(0, U64)]).view(np.int64)
         yield pa.record_batch({
-            "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
+            "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "n_shingles": pa.array(sizes, pa.int64()),
             "set_high": pa.array(high.copy().view(np.int64)), "set_low": pa.array(low.copy().view(np.int64)),
             "bands": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys)),
         })
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """SIGNATURE_SCHEMA for each row of (doc_id, text)."""
+    """SIGNATURE_SCHEMA for each row of (doc_id, text_hash, text)."""
     return documents.mapInArrow(sign_batches, SIGNATURE_SCHEMA)
 
 
@@ -193,27 +193,34 @@ def undecided(shared: DataFrame, components: DataFrame) -> DataFrame:
                                              F.lit(True).alias("is_member"))
 
 
+def with_text_hash(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    text = F.col(text_column).cast("string")
+    return documents.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row: its set size, its group and whether it stays.
+    """(doc_id, n_shingles, component_id, kept, text_hash) for every row: its set size, its group and whether it stays.
 
     Words are runs of characters other than white space, with A-Z folded to a-z.
     A text of fewer than five words counts as one shingle. A null or empty text
     has none, is linked with nothing and stays. component_id is the smallest
     doc_id of the group, and only that document is kept. Rows that repeat a
-    doc_id are grouped like any others. A row without a doc_id has no group and
-    stays. An empty table gives an empty result, and other columns of the input
-    are not looked at.
+    doc_id with another text are grouped by their own texts, and text_hash tells
+    them apart; those in one group are kept or dropped together. A row without a doc_id has no group and stays. An empty table
+    gives an empty result, and other columns of the input are not looked at.
     """
-    documents = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    documents = with_text_hash(documents, id_column, text_column)
     signed = stored(signatures(documents), "signatures")
     same_set = ["set_high", "set_low", "n_shingles"]
-    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(same_set).agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-    classes = stored(classes.select(*same_set, "first.*"), "shingle_classes")
+    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(same_set).agg(F.min(F.struct("doc_id", "text_hash", "bands")).alias("first"))
+    # Texts with equal shingle sets are one node. Its number is drawn once, when the classes are stored.
+    classes = stored(classes.select(*same_set, "first.*", F.monotonically_increasing_id().alias("node")), "shingle_classes")
 
-    bands = classes.select("doc_id", F.explode("bands").alias("key"))
+    bands = classes.select(F.col("node").alias("doc_id"), F.explode("bands").alias("key"))
     centres = bands.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last")
     shared = stored(bands.join(centres.drop("last"), "key"), "shared_bands")
-    texts = documents.join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    candidates = classes.join(shared.select(F.col("doc_id").alias("node")).distinct(), "node").select("node", "doc_id", "text_hash")
+    texts = documents.join(candidates, ["doc_id", "text_hash"]).select(F.col("node").alias("doc_id"), "text").dropDuplicates(["doc_id"])
     texts = stored(texts, "candidate_texts")
 
     pairs = shared.where("doc_id <> centre").select(F.col("centre").alias("key"), "doc_id", F.lit(True).alias("is_member")).distinct()
@@ -221,19 +228,22 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     pairs = pairs.withColumns({"component": F.col("doc_id"), "is_centre": ~F.col("is_member")})
     links = stored(confirmed(pairs, texts), "links")
     more = confirmed(undecided(shared, connected_components(links)), texts)
-    components = connected_components(links.unionByName(more)).withColumnRenamed("node", "doc_id")
+    components = connected_components(links.unionByName(more))
 
-    found = classes.select(*same_set, "doc_id").join(components, "doc_id", "left")
-    found = found.select(*same_set, F.coalesce("component", "doc_id").alias("component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    found = classes.select(*same_set, "doc_id", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    found = found.join(smallest, "component").select(*same_set, "component_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return signed.drop("bands").join(found, same_set, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"), "text_hash")
 
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each group, with all its columns; all rows that share a doc_id go together."""
-    dropped = near_duplicates(documents, id_column, text_column).where("NOT kept").select(F.col("doc_id").alias("__dropped")).distinct()
-    return documents.join(dropped, F.col(id_column).cast("long") == F.col("__dropped"), "left_anti")
+    """One document of each group, with all its columns."""
+    dropped = near_duplicates(documents, id_column, text_column).where("NOT kept").select(
+        F.col("doc_id").alias("__dropped"), F.col("text_hash").alias("__dropped_text")).distinct()
+    same = (F.col(id_column).cast("long") == F.col("__dropped")) & (F.xxhash64(F.col(text_column).cast("string")) == F.col("__dropped_text"))
+    return documents.join(dropped, same, "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,6 +79,13 @@ def test_near_duplicates_leave_rows_without_id_and_keep_columns(documents):
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_the_links_of_each_text(documents):
+    table = documents([(7, sentence(1)), (7, sentence(2)), (3, sentence(1) + " x"), (9, sentence(2) + " y"), (8, sentence(3))])
+    groups = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(table).collect()}
+    assert groups == {(7, 3, False), (3, 3, True), (7, 7, True), (9, 7, False), (8, 8, True)}
+    assert sorted((r.doc_id, r.text == sentence(2)) for r in drop_near_duplicates(table).collect()) == [(3, False), (7, True), (8, False)]
+
+
 def test_components_of_a_long_path_a_star_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 202), (202, 200), (300, 300)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
