@@ -63,3 +63,23 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
         F.count_if(F.col("last_purchase") >= F.col("carted_at")).alias("bought"))
     return counts.select("*", percent(F.col("carted"), F.col("viewed")).alias("view_to_cart_pct"),
                          percent(F.col("bought"), F.col("carted")).alias("cart_to_purchase_pct")).orderBy("first_view_date")
+
+
+def bought_together(events: DataFrame) -> DataFrame:
+    """Per pair of products with a common buyer: buyers of both and of each, and how far that is above chance (lift).
+
+    How often and when a user bought a product doesn't matter. A very active
+    user adds at most one row for each pair of products, and such rows are
+    counted where they arise.
+    """
+    known = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    bought = events.where(is_purchase() & known).select("user_id", "product_id").distinct()
+    buyers = bought.agg(F.count_distinct("user_id")).first()[0]
+    of = lambda name: bought.select("user_id", F.col("product_id").alias(name))
+    pairs = of("product_a").join(of("product_b"), "user_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("buyers_both"))
+    for name in ("a", "b"):
+        sizes = bought.groupBy(F.col("product_id").alias(f"product_{name}")).agg(F.count(F.lit(1)).alias(f"buyers_{name}"))
+        pairs = pairs.join(sizes, f"product_{name}")
+    lift = F.col("buyers_both").cast("double") * buyers / (F.col("buyers_a") * F.col("buyers_b"))
+    return pairs.select("product_a", "product_b", "buyers_both", "buyers_a", "buyers_b", lift.alias("lift"))

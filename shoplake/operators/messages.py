@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from shoplake.functions.columns import utc_day_of
 from shoplake.functions.schemas import EVENT_JSON_SCHEMA, LAKE_COLUMNS
@@ -22,7 +22,7 @@ PAYLOAD_FIELDS = ["event_id", "user_id", "product_id", "category", "price", "eve
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parsed_payload(value: str | Column = "value") -> Column:
+def parsed_payload(value: str | Column = "value", schema: StructType = EVENT_JSON_SCHEMA) -> Column:
     """The payload parsed against the event schema (a struct, fields NULL when absent); NULL unless it is one JSON object.
 
     Spark's parser stops after the first value of a text.  The payload is
@@ -31,7 +31,7 @@ def parsed_payload(value: str | Column = "value") -> Column:
     """
     col = F.col(value) if isinstance(value, str) else value
     text = F.concat(F.lit('{"payload":['), col.cast("string"), F.lit('],"end":[]}'))
-    lists = F.from_json(text, MapType(StringType(), ArrayType(EVENT_JSON_SCHEMA)), STRICT_JSON)
+    lists = F.from_json(text, MapType(StringType(), ArrayType(schema)), STRICT_JSON)
     alone = lambda x: (F.size(x) == 2) & (F.size(x["end"]) == 0) & (F.size(x["payload"]) == 1)
     # A lambda over a list of one names the parsed text, so that it is parsed once.
     return F.transform(F.array(lists), lambda x: F.when(alone(x), x["payload"][0]))[0]
@@ -90,6 +90,17 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return rows_where(decoded, F.col("ingested"), [*LAKE_COLUMNS, *keep])
 
 
+def with_sent_texts(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """The records with further payload fields as columns: their text as sent, NULL if a field is missing, null or no text."""
+    payload = F.try_parse_json(F.col("value").cast("string"))
+
+    def text(field: str) -> Column:
+        is_text = F.schema_of_variant(F.try_variant_get(payload, f"$.{field}", "variant")) == "STRING"
+        return F.when(is_text, F.try_variant_get(payload, f"$.{field}", "string"))
+
+    return records.withColumns({field: text(field) for field in fields})
+
+
 def dropped_records(records: DataFrame) -> DataFrame:
     """Records that ingestion drops, with their payload as text for inspection."""
     payload = parsed_payload("value")

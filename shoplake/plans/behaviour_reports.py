@@ -23,6 +23,21 @@ def run_ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.ordered_funnel(read_lake_table(spark, folder))
 
 
+def run_products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products are bought by the same users, and how much more often than by chance."""
+    return behaviour.bought_together(read_lake_table(spark, folder))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, product_id FROM lake_events WHERE event_type = 'purchase' AND user_id IS NOT NULL AND product_id IS NOT NULL),
+s AS (SELECT product_id, count(*)::BIGINT AS n FROM b GROUP BY product_id)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*)::BIGINT AS buyers_both, any_value(sx.n) AS buyers_a, any_value(sy.n) AS buyers_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT user_id) FROM b) / (any_value(sx.n) * any_value(sy.n)) AS lift
+FROM b x JOIN b y ON x.user_id = y.user_id AND x.product_id < y.product_id
+JOIN s sx ON sx.product_id = x.product_id JOIN s sy ON sy.product_id = y.product_id
+GROUP BY 1, 2
+"""
+
 USER_SESSIONS_SQL = """
 WITH e AS (SELECT user_id, event_ts, event_type,
                   event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause

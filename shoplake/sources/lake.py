@@ -15,6 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 
@@ -28,9 +29,13 @@ def parse_day(text: str) -> date:
     return date.fromisoformat(text)
 
 
-def read_lake(spark: SparkSession, root: str) -> DataFrame:
-    """The whole lake from its root, event_date recovered from the folder names."""
-    return spark.read.schema(LAKE_SCHEMA).parquet(root)
+def read_lake(spark: SparkSession, root: str, fields: tuple[str, ...] = ()) -> DataFrame:
+    """The whole lake from its root, event_date recovered from the folder names.
+
+    ``fields`` names further text columns that newer rows may have.
+    """
+    schema = T.StructType(LAKE_SCHEMA.fields + [T.StructField(field, T.StringType()) for field in fields])
+    return spark.read.schema(schema).parquet(root).select(*LAKE_COLUMNS, *fields)
 
 
 def read_lake_day(spark: SparkSession, root: str, day: str) -> DataFrame:
