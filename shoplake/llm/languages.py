@@ -35,6 +35,8 @@ WORDS_AT_ONCE = 2_000_000
 """Words that are judged together with four languages or fewer; with more languages it is less."""
 LANGUAGES_AT_ONCE = 64
 FEATURED_AT_ONCE = 200_000
+BLOCK_WORDS = 2048
+"""Longer texts are judged in blocks of this length that advance together."""
 EPOCHS, SEQUENCES, SEQUENCE_WORDS, RATE = 4, 512, 32, 0.2
 
 
@@ -107,21 +109,28 @@ class LanguageField:
         parts = [bounds[i : i + step + 1] for i in range(0, len(starts), step)]
         return np.concatenate([np.add.reduceat(self.weights[index[at[0] : at[-1]]], at[:-1] - at[0]) for at in parts])
 
-    def probabilities(self, scores: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def factors(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What a word and a transition multiply the likelihood of a labelling by, up to a constant."""
+        return np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transitions - self.transitions.max())
+
+    def probabilities(self, scores: np.ndarray, starts: np.ndarray, before: np.ndarray | None = None,
+                      after: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each language for every word, and the expected number of each transition.
 
         All sequences advance together, the longest first; those that have ended drop out.
+        before and after weigh the languages of each sequence's first and last word by what lies outside it.
         """
         lengths = np.diff(starts)
         order = np.argsort(-lengths, kind="stable")
         first, lengths = starts[:-1][order], lengths[order]
         alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
-        emit = np.exp(scores - scores.max(axis=1, keepdims=True))
-        move = np.exp(self.transitions - self.transitions.max())
+        emit, move = self.factors(scores)
         forward, backward = np.empty_like(emit), np.ones_like(emit)
+        if after is not None:
+            backward[starts[1:] - 1] = after
         for t, n in enumerate(alive):
             at = first[:n] + t
-            now = emit[at] * (forward[at - 1] @ move) if t else emit[at]
+            now = emit[at] * (forward[at - 1] @ move if t else 1 if before is None else before[order[:n]])
             forward[at] = now / now.sum(axis=1, keepdims=True)
         moves = np.zeros_like(move)
         for t in range(len(alive) - 1, 0, -1):
@@ -134,13 +143,47 @@ class LanguageField:
         both = forward * backward
         return both / both.sum(axis=1, keepdims=True), moves * move
 
+    def in_blocks(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The probability of each language for every word, the same as from probabilities, also of very long texts.
+
+        How a block of words carries the likelihoods from one end to the other
+        is a small matrix. These come from all blocks at once; then one pass over
+        the blocks tells each what lies before and after it.
+        """
+        if np.diff(starts).max(initial=0) <= BLOCK_WORDS:
+            return self.probabilities(scores, starts)[0]
+        cuts = np.unique(np.concatenate([starts, np.arange(0, len(scores), BLOCK_WORDS)]))
+        opens, lengths = np.isin(cuts[:-1], starts), np.diff(cuts)
+        emit, move = self.factors(scores)
+        same = np.eye(len(self.languages))
+        through = np.repeat(same[None], len(lengths), axis=0)
+        for t in range(lengths.max()):
+            own = np.flatnonzero(lengths > t)
+            moved = through[own] @ move
+            if not t:
+                moved[opens] = same
+            moved *= emit[cuts[own] + t][:, None]
+            through[own] = moved / moved.sum(axis=(1, 2), keepdims=True)
+        before, after = np.ones((2, len(lengths), len(self.languages)))
+        reached = np.ones(len(self.languages))
+        for i, matrix in enumerate(through):
+            if not opens[i]:
+                before[i] = reached @ move
+            reached = (np.ones(len(reached)) if opens[i] else reached) @ matrix
+            reached = reached / reached.sum()
+        for i in range(len(through) - 1, 0, -1):
+            if not opens[i]:
+                after[i - 1] = through[i] @ after[i]
+                after[i - 1] /= after[i - 1].sum()
+        return self.probabilities(scores, cuts, before, after)[0]
+
     def predict(self, texts: pa.Array) -> pa.Array:
         """{lang, score} of each text; UNKNOWN with 0 for a text without letters."""
         names, values = [], []
         for words, numbers, starts in numbered_words(texts, WORDS_AT_ONCE * 4 // max(len(self.languages), 4)):
             share = np.zeros((len(starts) - 1, max(len(self.languages), 1)))
             if self.languages and len(numbers):
-                found, _ = self.probabilities(self.word_scores(words)[numbers], starts)
+                found = self.in_blocks(self.word_scores(words)[numbers], starts)
                 total = np.concatenate([np.zeros((1, found.shape[1])), np.cumsum(found, axis=0, dtype=np.float64)])
                 share = (total[starts[1:]] - total[starts[:-1]]) / np.maximum(np.diff(starts), 1)[:, None]
             best = share.argmax(axis=1)
@@ -209,6 +252,8 @@ def fit_languages(documents: DataFrame, id_column: str = "doc_id", text_column:
     """A field fitted on a bounded sample of the documents with a language, outside the held-out quarter.
 
     The fit runs in one task, on about ROWS_PER_LANGUAGE texts of each language.
+    The model has 0.25 MB for each language and passes through the driver, so
+    this suits up to some hundreds of languages.
     Without labelled texts every prediction is UNKNOWN.
     """
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"),
