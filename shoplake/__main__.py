@@ -26,9 +26,13 @@ from pyspark.sql import SparkSession
 from shoplake.functions.session import run_folder, use_utc
 from shoplake.operators import metrics, quality
 from shoplake.operators.messages import encode_events
+from shoplake.plans.erasure import erase_user
 from shoplake.plans.loads import LoadCheckFailed, LoadRefused, backfill, load_day, outcome_frame, reload_recent_days
+from shoplake.plans.quarantine_loads import load_with_quarantine
 from shoplake.plans.warehouse_jobs import compact_rollup_table
+from shoplake.sources.day_versions import Warehouse
 from shoplake.sources.lake import parse_day, read_lake
+from shoplake.sources.live_lake import LiveLake
 from shoplake.sources.topic import publish_once, read_topic_stream, source_record
 from shoplake.sources.warehouse import read_facts, read_rollup
 from shoplake.streaming.ingest import IngestLayout, run_ingest, wait_all
@@ -104,6 +108,17 @@ def _parser() -> argparse.ArgumentParser:
 
     compact_stream = sub.add_parser("compact-stream", help="merge the committed batches of a rollup that a stream feeds")
     compact_stream.add_argument("--store", required=True)
+
+    merge = sub.add_parser("merge-files", help="merge the small files of a lake while its stream goes on")
+    load_all = sub.add_parser("load-all", help="load every lake day and set unloadable rows aside; readers see a day's tables change together")
+    erase = sub.add_parser("erase-user", help="remove a user from the lake and from all that was loaded from it")
+    for job in (merge, load_all, erase):
+        job.add_argument("--base", required=True, help="folder that the ingest was given")
+    for job in (load_all, erase):
+        job.add_argument("--warehouse", required=True, help="folder of the loaded tables")
+        job.add_argument("--multiplier", type=int, default=10)
+        job.add_argument("--user-step", type=int, default=1000)
+    erase.add_argument("--user", type=int, required=True)
     return p
 
 
@@ -175,6 +190,22 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "compact-stream":
         print(f"merged {compact_partials(spark, args.store)} batches")
         return 0
+
+    lake = LiveLake(spark, args.base, IngestLayout(args.base).lake)
+    if args.command == "merge-files":
+        print(f"merged {lake.merge_small_files()} files")
+        return 0
+
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.command == "load-all":
+        checks = load_with_quarantine(lake.read(), warehouse, multiplier=args.multiplier, user_step=args.user_step)
+        print(f"loaded {len(checks)} days, set {warehouse.read('set_aside').count()} rows aside")
+        return 0
+
+    if args.command == "erase-user":
+        erased = erase_user(lake, warehouse, args.user, args.multiplier, args.user_step)
+        print(f"erased {sum(erased.values())} lake rows of {len(erased)} days")
+        return 0
     return 2
 
 

@@ -4,7 +4,7 @@ from shoplake.__main__ import main
 from shoplake.operators.rollup import build_rollup
 from shoplake.sources.lake import write_lake
 from shoplake.sources.warehouse import write_facts, write_rollup
-from tests.fixtures import golden_facts, lake_rows
+from tests.fixtures import GOLDEN, golden_facts, lake_rows
 
 
 def test_load_summary_and_compact(spark, workdir, capsys):
@@ -57,3 +57,16 @@ def test_compact_stream(spark, workdir, capsys):
     assert main(["compact-stream", "--store", store]) == 0
     assert capsys.readouterr().out.strip() == "merged 2 batches"
     assert [tuple(r) for r in metrics.daily_summary(read_partial_rollup(spark, store)).collect()] == want
+
+
+def test_maintenance_of_a_lake_and_its_tables(spark, workdir, capsys):
+    from shoplake.sources.live_lake import LiveLake
+
+    base, warehouse = f"{workdir}/ingest", f"{workdir}/warehouse"
+    lake = LiveLake(spark, base, f"{base}/lake")
+    lake.add(lake_rows(spark, GOLDEN[:3]))
+    lake.add(lake_rows(spark, GOLDEN[3:]))
+    assert main(["merge-files", "--base", base]) == 0
+    assert main(["load-all", "--base", base, "--warehouse", warehouse]) == 0
+    assert main(["erase-user", "--base", base, "--warehouse", warehouse, "--user", "1"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["merged 2 files", "loaded 3 days, set 0 rows aside", "erased 5 lake rows of 1 days"]
