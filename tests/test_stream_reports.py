@@ -1,12 +1,15 @@
 """Streaming jobs and fact-table writes against SQL over the same tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.plans import fact_reports as fr
 from shoplake.plans import stream_reports as sr
 from shoplake.plans import topic_reports as tr
 from shoplake.plans import warehouse_jobs as wj
+from shoplake.sources.tables import FACTS, table_path
 from tests.conftest import data_dir, duck, same_rows
+from tests.fixtures import golden_facts
 
 CASES = [
     (sr.run_stream_ingest, tr.STREAM_INGEST_SQL),
@@ -21,3 +24,9 @@ CASES = [
 def test_stream_report_matches_sql(spark, scale, run, sql):
     folder = data_dir(scale)
     same_rows(run(spark, folder).collect(), duck(folder, sql))
+
+
+def test_streams_read_tables_stored_as_several_files(spark, workdir):
+    golden_facts(spark).repartition(3).write.parquet(table_path(workdir, FACTS))
+    views = F.sum("views"), F.sum("purchases")
+    assert tuple(sr.run_incremental_rollup(spark, workdir).agg(*views).first()) == (4, 3)
