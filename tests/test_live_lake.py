@@ -1,5 +1,7 @@
 """Merging, repairing and erasing in a lake that streams feed. All events are made up for the tests."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +89,15 @@ def test_missing_offsets(spark):
     assert spans(gaps, blocks=1) == [(0, 2, 998), (0, 1001, 3002), (2, 0, 1)]
 
 
+def test_offsets_of_a_long_topic_are_compared_soon(spark):
+    held = spark.range(2_000_000).where("id % 1000 <> 7").select(F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    available = spark.createDataFrame([(0, 0, 1_999_999)], "partition int, first long, last long")
+    begin = time.time()
+    gaps = missing_offsets(available, held).select(F.explode("gaps").alias("gap")).select("gap.*")
+    assert gaps.agg(F.count("*"), F.min("first"), F.max("last")).first() == (2000, 7, 1_999_007)
+    assert time.time() - begin < 60
+
+
 def test_gaps_are_filled_from_what_the_topic_still_has(spark, topic):
     broken = topic.records.where("offset = 8").withColumns({"offset": F.lit(9).cast("long"), "value": F.lit(b"not json")})
     topic.records = topic.records.unionByName(broken).cache()
