@@ -30,6 +30,10 @@ from shoplake.sources.lake import parse_day
 from shoplake.sources.warehouse import in_fact_ranges, read_facts, read_rollup, write_facts, write_rollup
 
 
+FACTS_PER_RANGE = 500_000
+"""Facts that one task of a large load makes and sorts."""
+
+
 class LoadRefused(Exception):
     """A day cannot be loaded: it is empty or holds rows the fact table cannot take."""
 
@@ -89,13 +93,16 @@ def loaded_counts(spark: SparkSession, facts_path: str, rollup_path: str, days:
 
 
 def amplified_facts(lake_days: DataFrame, multiplier: int, user_step: int, loaded_at: datetime,
-                    seed: int = 0) -> DataFrame:
+                    seed: int = 0, events: int = 0) -> DataFrame:
     """Fact rows for lake rows: amplification, then the typed fact projection.
 
     The lake rows are brought into the fact table's ranges before the copies are
-    made, so the shuffle moves each event once whatever the multiplier.
+    made, so the shuffle moves each event once whatever the multiplier. If the
+    number of ``events`` is given, that of the ranges follows the facts, since a
+    task also sorts the copies it makes.
     """
-    numbered = in_fact_ranges(lake_days.withColumn("_source_row", F.monotonically_increasing_id()))
+    ranges = events * max(multiplier, 1) // FACTS_PER_RANGE
+    numbered = in_fact_ranges(lake_days.withColumn("_source_row", F.monotonically_increasing_id()), ranges)
     return to_facts(amplify(numbered, multiplier, user_step, seed, row_id=F.col("_source_row")), loaded_at)
 
 
@@ -132,7 +139,8 @@ def load_days(lake: DataFrame, facts_path: str, rollup_path: str, days: list[dat
     if not good:
         return LoadOutcome([], skipped, refused, loaded_at)
 
-    facts = amplified_facts(source.where(F.col("event_date").isin(good)), multiplier, user_step, loaded_at, seed)
+    facts = amplified_facts(source.where(F.col("event_date").isin(good)), multiplier, user_step, loaded_at, seed,
+                            events=sum(status[d]["rows"] for d in good))
     write_facts(facts, facts_path, mode="overwrite", in_ranges=True)
 
     written = read_facts(spark, facts_path).where(F.col("event_date").isin(good))

@@ -24,9 +24,13 @@ def _day_writer(df: DataFrame, mode: str):
     return w
 
 
-def in_fact_ranges(rows: DataFrame) -> DataFrame:
-    """Rows in ranges of day, event type and user; a hash of the row splits a user or a day too large for one task."""
-    return rows.repartitionByRange(*FACT_SORT, F.xxhash64(*rows.columns))
+def in_fact_ranges(rows: DataFrame, ranges: int = 0) -> DataFrame:
+    """Rows in ranges of day, event type and user; a hash of the row splits a user or a day too large for one task.
+
+    With fewer than two ``ranges``, Spark chooses their number by the size of the rows.
+    """
+    number = [ranges] if ranges > 1 else []
+    return rows.repartitionByRange(*number, *FACT_SORT, F.xxhash64(*rows.columns))
 
 
 def write_facts(facts: DataFrame, path: str, mode: str = "overwrite", in_ranges: bool = False) -> None:

@@ -28,6 +28,14 @@ def test_day_load_shuffles_each_event_once_before_the_copies(spark):
     assert text.index("Generate explode(") < text.index("rangepartitioning(event_date") < text.index("monotonically_increasing_id")
 
 
+def test_tasks_of_a_large_load_make_a_bounded_number_of_facts(spark):
+    one = lake_rows(spark).limit(1).drop("kafka_offset")
+    events = one.crossJoin(spark.range(200_000).withColumnRenamed("id", "kafka_offset"))
+    facts = amplified_facts(events, 10, 1000, LOADED, events=200_000)
+    tasks = [row["count"] for row in facts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 2_000_000 and len(tasks) == 4 and max(tasks) < 700_000
+
+
 def test_lake_day_is_read_from_its_folder(spark, workdir):
     write_lake(lake_rows(spark), f"{workdir}/lake")
     assert "PartitionFilters: [isnotnull(event_date" in plan_text(read_lake_day(spark, f"{workdir}/lake", "2026-10-05"))
