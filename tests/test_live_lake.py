@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.schemas import LAKE_COLUMNS, MESSAGE_SCHEMA
 from shoplake.operators.messages import as_records, encode_events
 from shoplake.operators.offsets import missing_offsets, offset_ranges, spans
-from shoplake.plans import erasure
+from shoplake.plans import erasure, loads
 from shoplake.plans.lake_repair import repair_gaps
 from shoplake.plans.quarantine_loads import StagedLoad, load_with_quarantine
 from shoplake.sources.day_versions import Warehouse
@@ -136,6 +136,14 @@ def test_a_second_load_leaves_no_old_facts(spark, workdir):
     assert len(warehouse.retired_loads()) == 1
 
 
+def test_a_load_is_split_by_its_facts(spark, workdir, monkeypatch):
+    monkeypatch.setattr(loads, "FACTS_PER_RANGE", 10)
+    warehouse = Warehouse(spark, workdir)
+    load_with_quarantine(lake_rows(spark), warehouse)
+    busy = warehouse.read("facts").where(F.col("event_date") == day("2026-10-05"))
+    assert busy.count() == 70 and busy.select(F.input_file_name()).distinct().count() >= 4
+
+
 def test_readers_never_see_half_a_load(spark, workdir):
     warehouse = Warehouse(spark, workdir)
     load_with_quarantine(lake_rows(spark, GOLDEN[:3]), warehouse)
