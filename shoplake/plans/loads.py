@@ -21,6 +21,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.schemas import PRICE_TYPE
 from shoplake.functions.session import now_seconds
 from shoplake.operators.amplify import amplify
 from shoplake.operators.facts import to_facts
@@ -103,6 +104,8 @@ def amplified_facts(lake_days: DataFrame, multiplier: int, user_step: int, loade
     """
     ranges = events * max(multiplier, 1) // FACTS_PER_RANGE
     numbered = in_fact_ranges(lake_days.withColumn("_source_row", F.monotonically_increasing_id()), ranges)
+    # A price is converted once for all copies of its event.
+    numbered = numbered.withColumn("price", F.col("price").try_cast(PRICE_TYPE))
     return to_facts(amplify(numbered, multiplier, user_step, seed, row_id=F.col("_source_row")), loaded_at)
 
 
